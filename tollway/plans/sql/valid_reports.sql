@@ -1,0 +1,2 @@
+-- Valid position reports: every field a query reads is present.
+SELECT * FROM position_reports WHERE time IS NOT NULL AND vid IS NOT NULL AND speed IS NOT NULL AND xway IS NOT NULL AND lane IS NOT NULL AND dir IS NOT NULL AND seg IS NOT NULL
