@@ -45,6 +45,10 @@ def duck(folder: str):
 def normalise(pdf):
     pdf = pdf.copy()
     for c in pdf.columns:
+        if str(pdf[c].dtype).startswith("datetime64") and getattr(pdf[c].dt, "tz", None) is not None:
+            pdf[c] = pdf[c].dt.tz_convert("UTC").dt.tz_localize(None)
+        if str(pdf[c].dtype).startswith("datetime64"):
+            pdf[c] = pdf[c].astype("datetime64[us]")
         if str(pdf[c].dtype).startswith(("int", "Int", "uint", "UInt", "float", "Float")):
             pdf[c] = pdf[c].astype("Int64") if pdf[c].isna().any() or str(pdf[c].dtype).startswith(("int", "Int", "uint", "UInt")) else pdf[c]
         elif str(pdf[c].dtype) in ("bool", "boolean"):
