@@ -26,10 +26,18 @@ NOT_AN_INTEGER = "not_an_integer"
 OUT_OF_RANGE = "out_of_range"
 
 
+# Fast path: eight comma-separated integers whose digit counts prove they fit
+# (at most 18 significant digits in the two 64-bit fields, 9 in the six 32-bit
+# ones), then optionally a comma and anything at all. Nearly every line takes
+# this one regex; only lines that miss it get the field-by-field checks.
+PLAINLY_WELL_FORMED = r"(?s)\A[+-]?0*[0-9]{1,18},[+-]?0*[0-9]{1,18}(?:,[+-]?0*[0-9]{1,9}){6}(?:,.*)?\z"
+
+
 def split_fields(line: Column | str) -> Column:
-    """All comma-separated fields, keeping empty ones (a blank line is one field)."""
+    """The first eight comma-separated fields (a ninth piece holds the rest),
+    keeping empty ones; a blank line is one empty field."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.split(c, ",", -1)
+    return F.split(c, ",", len(REPORT_FIELDS) + 1)
 
 
 def field_status(fields: Column, index: int) -> Column:
@@ -45,20 +53,22 @@ def field_status(fields: Column, index: int) -> Column:
 def with_line_checks(lines, line_col: str = "line"):
     """Add ``reason`` and ``field_index`` (both null for a well-formed line)
     and the eight typed report fields (null when the line is malformed)."""
-    fields = split_fields(line_col)
-    statuses = [field_status(F.col("_fields"), i) for i in range(len(REPORT_FIELDS))]
-    first_bad_index = F.coalesce(
-        *[F.when(s.isNotNull(), F.lit(i + 1)) for i, s in enumerate(statuses)]
-    )
-    short = F.size(F.col("_fields")) < len(REPORT_FIELDS)
-    checked = (
-        lines.withColumn("_fields", fields)
-        .withColumn("reason", F.when(short, F.lit(TOO_FEW_FIELDS)).otherwise(F.coalesce(*statuses)))
-        .withColumn("field_index", F.when(short, F.lit(None).cast("int")).otherwise(first_bad_index.cast("int")))
+    line = F.col(line_col)
+    fields = split_fields(line)
+    fast = line.rlike(PLAINLY_WELL_FORMED)
+    statuses = [field_status(fields, i) for i in range(len(REPORT_FIELDS))]
+    short = F.size(fields) < len(REPORT_FIELDS)
+    reason = (
+        F.when(fast, F.lit(None).cast("string"))
+        .when(short, F.lit(TOO_FEW_FIELDS))
+        .otherwise(F.coalesce(*statuses))
     )
+    first_bad_index = F.coalesce(*[F.when(st.isNotNull(), F.lit(i + 1)) for i, st in enumerate(statuses)])
+    field_index = F.when(fast | short, F.lit(None).cast("int")).otherwise(first_bad_index.cast("int"))
+    checked = lines.withColumn("reason", reason).withColumn("field_index", field_index)
     ok = F.col("reason").isNull()
     typed = [
-        F.when(ok, F.get(F.col("_fields"), i).try_cast(t)).alias(name)
+        F.when(ok, F.get(fields, i).try_cast(t)).alias(name)
         for i, (name, t) in enumerate(zip(REPORT_FIELDS, REPORT_FIELD_TYPES))
     ]
-    return checked.select("*", *typed).drop("_fields")
+    return checked.select("*", *typed)

@@ -73,11 +73,46 @@ def decode_time(window_seconds: int, name: str) -> Column:
     return F.col(f"{name}.time")
 
 
-def first_report_agg(name: str = "first_report") -> Column:
-    """Least (time, vid, xway) of a group, as a struct.
+# Packing (time - window_start, vid, xway) into one decimal(38,0): 29 decimal
+# places below the time offset hold the shifted vid (20 digits) and shifted
+# xway (10 digits); offsets below 10^8 keep the key under 10^38.
+_DEC = "DECIMAL(38,0)"
+_VID_BIAS = 2**63
+_TIME_SCALE = 10**29
+_VID_SCALE = 10**10
+MAX_DECIMAL_WINDOW_SECONDS = 10**8
+
+
+def report_key(window_seconds: int) -> Column:
+    """Order-preserving decimal for (time, vid, xway) inside one window."""
+    return F.expr(
+        f"CAST(time - window_start AS {_DEC}) * CAST({_TIME_SCALE} AS {_DEC})"
+        f" + (CAST(vid AS {_DEC}) + CAST({_VID_BIAS} AS {_DEC})) * CAST({_VID_SCALE} AS {_DEC})"
+        f" + CAST(CAST(xway AS BIGINT) + {_XWAY_BIAS} AS {_DEC})"
+    )
+
+
+def first_report_agg(window_seconds: int, name: str = "first_report") -> Column:
+    """Least (time, vid, xway) of a group whose rows share one window.
 
     Exit-lane counts label each hour with the xway of the first report ordered
-    by time, vehicle and expressway. The vehicle id is a full 64-bit value, so
-    this key stays a struct.
+    by time, vehicle and expressway. With the window offset bounded, the three
+    pack into one decimal(38,0), which keeps the aggregate a hash aggregate
+    with partial aggregation; beyond the bound it falls back to a struct
+    (sort-based aggregate).
     """
+    if 0 < int(window_seconds) <= MAX_DECIMAL_WINDOW_SECONDS:
+        return F.min(report_key(window_seconds)).alias(name)
     return F.min(F.struct("time", "vid", "xway")).alias(name)
+
+
+def report_key_time(window_seconds: int, name: str) -> Column:
+    if 0 < int(window_seconds) <= MAX_DECIMAL_WINDOW_SECONDS:
+        return F.expr(f"window_start + CAST(`{name}` div CAST({_TIME_SCALE} AS {_DEC}) AS BIGINT)")
+    return F.col(f"{name}.time")
+
+
+def report_key_xway(window_seconds: int, name: str) -> Column:
+    if 0 < int(window_seconds) <= MAX_DECIMAL_WINDOW_SECONDS:
+        return F.expr(f"CAST(CAST(`{name}` % CAST({_VID_SCALE} AS {_DEC}) AS BIGINT) - {_XWAY_BIAS} AS INT)")
+    return F.col(f"{name}.xway")

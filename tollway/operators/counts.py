@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ordering import first_report_agg
+from ..functions.ordering import first_report_agg, report_key_time, report_key_xway
 from .windowing import Windowing
 
 # Relative standard deviation asked of HyperLogLog++ for approximate distinct
-# counts. At 1% the chance of a 15% miss on any row is negligible, and small
-# groups are counted almost exactly.
-APPROX_RSD = 0.01
+# counts. At 3% a 15% miss is a five-sigma event, small groups are counted
+# almost exactly, and each group's sketch stays about 2,000 registers.
+APPROX_RSD = 0.03
 
 
 def labelled_counts(reports: DataFrame, w: Windowing, keys: list[str]) -> DataFrame:
@@ -24,13 +24,13 @@ def labelled_counts(reports: DataFrame, w: Windowing, keys: list[str]) -> DataFr
     by (time, vid, xway), and the number of reports."""
     grouped = w.bucket(reports).groupBy(*w.keys, *keys)
     return grouped.agg(
-        first_report_agg("first_report"),
+        first_report_agg(w.seconds, "first_report"),
         F.count(F.lit(1)).alias("n_reports"),
     ).select(
         *w.keys,
         *keys,
-        F.col("first_report.time").alias("time"),
-        F.col("first_report.xway").alias("xway_label"),
+        report_key_time(w.seconds, "first_report").alias("time"),
+        report_key_xway(w.seconds, "first_report").alias("xway_label"),
         "n_reports",
     )
 
@@ -46,7 +46,7 @@ def labelled_distinct_vehicles(reports: DataFrame, w: Windowing, keys: list[str]
     per_vehicle = (
         w.bucket(reports)
         .groupBy(*w.keys, *keys, "vid")
-        .agg(first_report_agg("first_report"))
+        .agg(first_report_agg(w.seconds, "first_report"))
     )
     return (
         per_vehicle.groupBy(*w.keys, *keys)
@@ -54,8 +54,8 @@ def labelled_distinct_vehicles(reports: DataFrame, w: Windowing, keys: list[str]
         .select(
             *w.keys,
             *keys,
-            F.col("first_report.time").alias("time"),
-            F.col("first_report.xway").alias("xway_label"),
+            report_key_time(w.seconds, "first_report").alias("time"),
+            report_key_xway(w.seconds, "first_report").alias("xway_label"),
             "n_vehicles",
         )
     )
@@ -68,14 +68,14 @@ def labelled_approx_vehicles(reports: DataFrame, w: Windowing, keys: list[str])
         w.bucket(reports)
         .groupBy(*w.keys, *keys)
         .agg(
-            first_report_agg("first_report"),
+            first_report_agg(w.seconds, "first_report"),
             F.approx_count_distinct("vid", APPROX_RSD).alias("n_vehicles"),
         )
         .select(
             *w.keys,
             *keys,
-            F.col("first_report.time").alias("time"),
-            F.col("first_report.xway").alias("xway_label"),
+            report_key_time(w.seconds, "first_report").alias("time"),
+            report_key_xway(w.seconds, "first_report").alias("xway_label"),
             "n_vehicles",
         )
     )
