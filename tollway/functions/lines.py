@@ -52,7 +52,9 @@ def field_status(fields: Column, index: int) -> Column:
 
 def with_line_checks(lines, line_col: str = "line"):
     """Add ``reason`` and ``field_index`` (both null for a well-formed line)
-    and the eight typed report fields (null when the line is malformed)."""
+    and the eight report fields parsed where they parse. Callers keep the
+    typed fields of a line only when its ``reason`` is null; the fields do not
+    depend on ``reason``, so a filter on it is evaluated once per line."""
     line = F.col(line_col)
     fields = split_fields(line)
     fast = line.rlike(PLAINLY_WELL_FORMED)
@@ -66,9 +68,8 @@ def with_line_checks(lines, line_col: str = "line"):
     first_bad_index = F.coalesce(*[F.when(st.isNotNull(), F.lit(i + 1)) for i, st in enumerate(statuses)])
     field_index = F.when(fast | short, F.lit(None).cast("int")).otherwise(first_bad_index.cast("int"))
     checked = lines.withColumn("reason", reason).withColumn("field_index", field_index)
-    ok = F.col("reason").isNull()
     typed = [
-        F.when(ok, F.get(fields, i).try_cast(t)).alias(name)
+        F.get(fields, i).try_cast(t).alias(name)
         for i, (name, t) in enumerate(zip(REPORT_FIELDS, REPORT_FIELD_TYPES))
     ]
     return checked.select("*", *typed)

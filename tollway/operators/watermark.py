@@ -24,12 +24,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 DEFAULT_BLOCK_SECONDS = 3600
 
 
-def max_time_received_before(reports: DataFrame, block_seconds: int = DEFAULT_BLOCK_SECONDS) -> DataFrame:
+def max_time_received_before(
+    reports: DataFrame, block_seconds: int = DEFAULT_BLOCK_SECONDS, materialize: bool = False
+) -> DataFrame:
     """One row per receive second: ``recv_time`` and ``seen_max``, the greatest
-    ``time`` among reports with a smaller ``recv_time`` (null for the first)."""
+    ``time`` among reports with a smaller ``recv_time`` (null for the first).
+
+    ``materialize`` writes the per-second maxima (one row per receive second)
+    to the session's checkpoint folder first, so the two branches of the scan
+    read it instead of each aggregating the reports again.
+    """
     if block_seconds <= 0:
         raise ValueError("block_seconds must be positive")
     per_second = (
@@ -37,6 +46,9 @@ def max_time_received_before(reports: DataFrame, block_seconds: int = DEFAULT_BL
         .agg(F.max("time").alias("second_max"))
         .withColumn("block", F.expr(f"recv_time div {int(block_seconds)}"))
     )
+    if materialize:
+        checkpoint_root(per_second.sparkSession)
+        per_second = per_second.checkpoint(eager=True)
     block_max = per_second.groupBy("block").agg(F.max("second_max").alias("block_max"))
     earlier_blocks = block_max.select(
         "block",

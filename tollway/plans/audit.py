@@ -31,7 +31,7 @@ def late_report_audit(
     if watermark_delay_seconds < 0:
         raise ValueError("watermark delay must not be negative")
     valid = valid_reports(reports)
-    seen = max_time_received_before(valid, block_seconds)
+    seen = max_time_received_before(valid.where(F.col("recv_time").isNotNull()), block_seconds, materialize=True)
     wm = F.col("seen_max") - F.lit(int(watermark_delay_seconds))
     return (
         valid.join(seen, "recv_time")

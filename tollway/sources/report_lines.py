@@ -54,7 +54,7 @@ def staged_rows(checked: DataFrame) -> DataFrame:
     text and reason for malformed ones, and a ``status`` partition column."""
     ok = F.col("reason").isNull()
     return checked.select(
-        *[F.col(n) for n in REPORT_FIELDS],
+        *[F.when(ok, F.col(n)).alias(n) for n in REPORT_FIELDS],
         *[F.col(n) for n in LINE_KEYS],
         F.when(~ok, F.col("line")).alias("line"),
         "reason",
