@@ -37,7 +37,7 @@ from .sources import line_file_stream
 
 
 def _job(spark, landing, folder, output, build, flush, input_kind, watermark_delay, max_files_per_trigger,
-         csv_columns=None, quarantine=None, name="report-job") -> StreamingJob:
+         csv_columns=None, quarantine=None, name="report-job", state_partitions=None) -> StreamingJob:
     if csv_columns is None:
         sink = FileSink(output)
     else:
@@ -54,6 +54,7 @@ def _job(spark, landing, folder, output, build, flush, input_kind, watermark_del
         max_files_per_trigger=max_files_per_trigger,
         quarantine=quarantine,
         query_name=name,
+        state_partitions=state_partitions,
     )
 
 
@@ -67,6 +68,7 @@ def exit_lane_stream(
     approx: bool = False,
     watermark_delay: int = 0,
     max_files_per_trigger: int = 1,
+    state_partitions: int | None = None,
 ) -> StreamingJob:
     """Hourly exit-lane counts (or distinct vehicles) over the typed feed."""
 
@@ -74,23 +76,23 @@ def exit_lane_stream(
         return lanes.exit_lane_counts(reports, per_xway=per_xway, distinct=distinct, approx=approx, streaming=True)
 
     return _job(spark, landing, folder, output, build, flush_report(lane=EXIT_LANE), REPORTS,
-                watermark_delay, max_files_per_trigger)
+                watermark_delay, max_files_per_trigger, state_partitions=state_partitions)
 
 
-def lane_hourly_stream(spark, landing, folder, output, watermark_delay=0, max_files_per_trigger=1) -> StreamingJob:
+def lane_hourly_stream(spark, landing, folder, output, watermark_delay=0, max_files_per_trigger=1, state_partitions: int | None = None) -> StreamingJob:
     """Hourly report counts per lane over the typed feed."""
     return _job(spark, landing, folder, output, lambda r: lanes.lane_hourly_counts(r, streaming=True),
-                flush_report(), REPORTS, watermark_delay, max_files_per_trigger)
+                flush_report(), REPORTS, watermark_delay, max_files_per_trigger, state_partitions=state_partitions)
 
 
-def vehicle_hourly_stream(spark, landing, folder, output, watermark_delay=0, max_files_per_trigger=1) -> StreamingJob:
+def vehicle_hourly_stream(spark, landing, folder, output, watermark_delay=0, max_files_per_trigger=1, state_partitions: int | None = None) -> StreamingJob:
     """Network-wide hourly vehicle mean speeds over the typed feed."""
     return _job(spark, landing, folder, output, lambda r: speeds.vehicle_hourly_speeds(r, streaming=True),
-                flush_report(), REPORTS, watermark_delay, max_files_per_trigger)
+                flush_report(), REPORTS, watermark_delay, max_files_per_trigger, state_partitions=state_partitions)
 
 
 def segment_speed_stream(spark, landing, folder, output, segment=speeds.DEFAULT_SEGMENT, fastest=False,
-                         watermark_delay=0, max_files_per_trigger=1) -> StreamingJob:
+                         watermark_delay=0, max_files_per_trigger=1, state_partitions: int | None = None) -> StreamingJob:
     """Per-vehicle hourly means on one segment, or (``fastest``) the fastest
     vehicle per hour and xway there, over the typed feed."""
     seg = int(segment)
@@ -101,7 +103,7 @@ def segment_speed_stream(spark, landing, folder, output, segment=speeds.DEFAULT_
         return speeds.segment_vehicle_speeds(reports, seg, streaming=True)
 
     return _job(spark, landing, folder, output, build, flush_report(seg=seg), REPORTS,
-                watermark_delay, max_files_per_trigger)
+                watermark_delay, max_files_per_trigger, state_partitions=state_partitions)
 
 
 def _speeding_flush(start_segment: int, end_segment: int) -> dict | None:
@@ -113,7 +115,7 @@ def _speeding_flush(start_segment: int, end_segment: int) -> dict | None:
 
 def speeding_stream(spark, landing, folder, output, speed_limit=speeding.DEFAULT_SPEED_LIMIT,
                     window_seconds=speeding.DEFAULT_WINDOW_SECONDS, start_segment=speeding.DEFAULT_START_SEGMENT,
-                    end_segment=speeding.DEFAULT_END_SEGMENT, watermark_delay=0, max_files_per_trigger=1) -> StreamingJob:
+                    end_segment=speeding.DEFAULT_END_SEGMENT, watermark_delay=0, max_files_per_trigger=1, state_partitions: int | None = None) -> StreamingJob:
     """Speeding lists per window and xway over the typed feed. A non-positive
     window length is rejected before the job is built."""
     w = check_window_seconds(window_seconds)
@@ -122,11 +124,11 @@ def speeding_stream(spark, landing, folder, output, speed_limit=speeding.DEFAULT
         return speeding.speeding_vehicles(reports, speed_limit, w, start_segment, end_segment, streaming=True)
 
     return _job(spark, landing, folder, output, build, _speeding_flush(start_segment, end_segment), REPORTS,
-                watermark_delay, max_files_per_trigger)
+                watermark_delay, max_files_per_trigger, state_partitions=state_partitions)
 
 
 def late_reports_stream(spark, landing, folder, counts_output, late_output, watermark_delay=0,
-                        max_files_per_trigger=1) -> StreamingJob:
+                        max_files_per_trigger=1, state_partitions: int | None = None) -> StreamingJob:
     """Hourly report counts per xway to ``counts_output`` and, as a side
     output, every report left out because its hour had closed, to
     ``late_output`` (see ``streaming.late``)."""
@@ -141,6 +143,7 @@ def late_reports_stream(spark, landing, folder, counts_output, late_output, wate
         input_kind=REPORTS,
         watermark_delay=watermark_delay,
         max_files_per_trigger=max_files_per_trigger,
+        state_partitions=state_partitions,
     )
 
 
@@ -148,19 +151,20 @@ def late_reports_stream(spark, landing, folder, counts_output, late_output, wate
 
 
 def exit_lane_lines_job(spark, landing, folder, output, quarantine, watermark_delay=0,
-                        max_files_per_trigger=1) -> StreamingJob:
+                        max_files_per_trigger=1, state_partitions: int | None = None) -> StreamingJob:
     """Hourly exit-lane counts from landed report files, appended once per
     closed hour as headerless ``time, xway, lane, n_reports`` CSV under
     ``window_start=<hour>/``; malformed lines go to ``quarantine``."""
     return _job(spark, landing, folder, output, lambda r: lanes.exit_lane_counts(r, streaming=True),
                 flush_report(lane=EXIT_LANE), LINES, watermark_delay, max_files_per_trigger,
-                csv_columns=["time", "xway", "lane", "n_reports"], quarantine=quarantine)
+                csv_columns=["time", "xway", "lane", "n_reports"], quarantine=quarantine,
+                state_partitions=state_partitions)
 
 
 def speeding_lines_job(spark, landing, folder, output, quarantine, speed_limit=speeding.DEFAULT_SPEED_LIMIT,
                        window_seconds=speeding.DEFAULT_WINDOW_SECONDS, start_segment=speeding.DEFAULT_START_SEGMENT,
                        end_segment=speeding.DEFAULT_END_SEGMENT, watermark_delay=0,
-                       max_files_per_trigger=1) -> StreamingJob:
+                       max_files_per_trigger=1, state_partitions: int | None = None) -> StreamingJob:
     """Speeding lists from landed report files, appended per closed window as
     headerless ``time, xway, n_vehicles, vids`` CSV under
     ``window_start=<start>/``. Rejects a non-positive window before starting."""
@@ -171,7 +175,8 @@ def speeding_lines_job(spark, landing, folder, output, quarantine, speed_limit=s
 
     return _job(spark, landing, folder, output, build, _speeding_flush(start_segment, end_segment), LINES,
                 watermark_delay, max_files_per_trigger,
-                csv_columns=["time", "xway", "n_vehicles", "vids"], quarantine=quarantine)
+                csv_columns=["time", "xway", "n_vehicles", "vids"], quarantine=quarantine,
+                state_partitions=state_partitions)
 
 
 class SegmentSpeedWriter:
@@ -214,7 +219,7 @@ class SegmentSpeedWriter:
 
 def segment_speed_lines_job(spark, landing, folder, speeds_output, fastest_output, quarantine,
                             segment=speeds.DEFAULT_SEGMENT, watermark_delay=0, max_files_per_trigger=1,
-                            writer: SegmentSpeedWriter | None = None) -> StreamingJob:
+                            writer: SegmentSpeedWriter | None = None, state_partitions: int | None = None) -> StreamingJob:
     """The segment speed job from landed report files: one hourly per-vehicle
     aggregate feeds the per-vehicle CSV folder and the fastest-vehicle CSV
     folder (both ``vid, xway, avg_speed`` under ``window_start=<hour>/``)."""
@@ -234,6 +239,7 @@ def segment_speed_lines_job(spark, landing, folder, speeds_output, fastest_outpu
         watermark_delay=watermark_delay,
         max_files_per_trigger=max_files_per_trigger,
         quarantine=quarantine,
+        state_partitions=state_partitions,
     )
 
 

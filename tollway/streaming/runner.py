@@ -103,6 +103,7 @@ class StreamingJob:
     max_files_per_trigger: int = 1
     quarantine: str | None = None
     query_name: str = "report-job"
+    state_partitions: int | None = None
 
     def __post_init__(self):
         # Reports the first windowed aggregate left out as late, over this
@@ -133,9 +134,23 @@ class StreamingJob:
         names = [f.name for f in self._schema.fields]
         return data.select(*names).unionByName(control.select(*names))
 
+    def _start(self, start):
+        """Start a query; a new query's state is split into
+        ``state_partitions`` partitions (a restarted one keeps the number its
+        checkpoint recorded)."""
+        if self.state_partitions is None:
+            return start()
+        key = "spark.sql.shuffle.partitions"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(int(self.state_partitions)))
+        try:
+            return start()
+        finally:
+            self.spark.conf.set(key, previous)
+
     def _run_main(self) -> None:
         result = self.build(with_event_time(self._reports(), self.watermark_delay))
-        query = self.sink.start(result, os.path.join(self.folder, "state"))
+        query = self._start(lambda: self.sink.start(result, os.path.join(self.folder, "state")))
         query.awaitTermination()
         for progress in query.recentProgress:
             operators = getattr(progress, "stateOperators", None) or []
