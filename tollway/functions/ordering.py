@@ -116,3 +116,27 @@ def report_key_xway(window_seconds: int, name: str) -> Column:
     if 0 < int(window_seconds) <= MAX_DECIMAL_WINDOW_SECONDS:
         return F.expr(f"CAST(CAST(`{name}` % CAST({_VID_SCALE} AS {_DEC}) AS BIGINT) - {_XWAY_BIAS} AS INT)")
     return F.col(f"{name}.xway")
+
+
+# Top-1 by speed: (2^31 - avg_speed) then vid, packed as a decimal(38,0) so
+# the least key is the highest mean with the least vid on a tie. A mean of
+# int speeds lies in the int range, so the first part takes at most 10 digits
+# and the shifted vid the 20 below it.
+_SPEED_BIAS = 2**31
+_SPEED_SCALE = 10**20
+
+
+def fastest_key() -> Column:
+    """Order-preserving decimal for (highest avg_speed, least vid)."""
+    return F.expr(
+        f"CAST({_SPEED_BIAS} - avg_speed AS {_DEC}) * CAST({_SPEED_SCALE} AS {_DEC})"
+        f" + (CAST(vid AS {_DEC}) + CAST({_VID_BIAS} AS {_DEC}))"
+    )
+
+
+def fastest_vid(name: str) -> Column:
+    return F.expr(f"CAST(`{name}` % CAST({_SPEED_SCALE} AS {_DEC}) - CAST({_VID_BIAS} AS {_DEC}) AS BIGINT)")
+
+
+def fastest_speed(name: str) -> Column:
+    return F.expr(f"{_SPEED_BIAS} - CAST(`{name}` div CAST({_SPEED_SCALE} AS {_DEC}) AS BIGINT)")

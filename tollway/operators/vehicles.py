@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ordering import decode_time, decode_xway, first_xway_agg, last_xway_agg
+from ..functions.ordering import (
+    decode_time,
+    decode_xway,
+    fastest_key,
+    fastest_speed,
+    fastest_vid,
+    first_xway_agg,
+    key_xway,
+    last_xway_agg,
+    time_xway_key,
+)
 from ..functions.speeds import format_id_list, truncated_mean
 from .windowing import Windowing
 
@@ -73,17 +83,15 @@ def speeding_rosters(speeders: DataFrame, w: Windowing, keys: list[str]) -> Data
 
 def fastest_per_xway(vehicle_rows: DataFrame, w: Windowing, keys: list[str]) -> DataFrame:
     """Per window, ``keys`` and xway, the vehicle row with the highest mean
-    speed; a tie goes to the least vid. A top-1 aggregate, not a sort."""
-    best = (
-        vehicle_rows.groupBy(*w.keys, *keys, "xway")
-        .agg(F.min(F.struct((-F.col("avg_speed")).alias("neg_speed"), F.col("vid"))).alias("best"))
-    )
+    speed; a tie goes to the least vid. A top-1 hash aggregate over one packed
+    key, not a sort or a window."""
+    best = vehicle_rows.groupBy(*w.keys, *keys, "xway").agg(F.min(fastest_key()).alias("best"))
     return best.select(
         *w.keys,
         *keys,
-        F.col("best.vid").alias("vid"),
+        fastest_vid("best").alias("vid"),
         "xway",
-        (-F.col("best.neg_speed")).alias("avg_speed"),
+        fastest_speed("best").alias("avg_speed"),
     )
 
 
@@ -104,17 +112,20 @@ def xway_changes(reports: DataFrame, w: Windowing) -> DataFrame:
             F.max("time").alias("time_max"),
         )
     )
+    packed = w.seconds <= 2**31
+    first = time_xway_key("time_min") if packed else F.struct(F.col("time_min").alias("time"), F.col("xway"))
+    last = time_xway_key("time_max") if packed else F.struct(F.col("time_max").alias("time"), F.col("xway"))
     per_vehicle = per_xway.groupBy(*w.keys, "vid").agg(
         F.count(F.lit(1)).alias("n_xways"),
         F.sum("n").alias("n_reports"),
-        F.min(F.struct(F.col("time_min").alias("time"), F.col("xway"))).alias("first"),
-        F.max(F.struct(F.col("time_max").alias("time"), F.col("xway"))).alias("last"),
+        F.min(first).alias("first"),
+        F.max(last).alias("last"),
     )
     return per_vehicle.where(F.col("n_xways") > 1).select(
         *w.keys,
         "vid",
-        F.col("first.xway").alias("first_xway"),
-        F.col("last.xway").alias("last_xway"),
+        (key_xway(F.col("first")) if packed else F.col("first.xway")).alias("first_xway"),
+        (key_xway(F.col("last")) if packed else F.col("last.xway")).alias("last_xway"),
         "n_xways",
         "n_reports",
     )

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ordering import can_pack, key_time, key_xway, time_xway_key
 from ..functions.speeds import format_id_list, truncated_mean
 from ..functions.windows import check_window_seconds, window_start
 from ..operators.vehicles import speeding_rosters, vehicle_speeds
@@ -122,6 +123,11 @@ def speeding_vehicles_by_args(reports: DataFrame, args: DataFrame) -> DataFrame:
     """
     bounds = _segment_bounds(reports)
     runs = speeding_args(args)
+    # The first-report label packs (time offset, xway) into a long when every
+    # set's window is short enough (one small aggregate over the set table).
+    longest = runs.agg(F.max("window_seconds")).first()[0]
+    packed = longest is None or can_pack(longest)
+    first = time_xway_key() if packed else F.struct("time", "xway")
     if bounds is None:
         lo, hi = 0, -1
     else:
@@ -146,15 +152,17 @@ def speeding_vehicles_by_args(reports: DataFrame, args: DataFrame) -> DataFrame:
         .agg(
             F.sum("speed").alias("speed_sum"),
             F.count(F.lit(1)).alias("n_reports"),
-            F.min(F.struct("time", "xway")).alias("first"),
+            F.min(first).alias("first"),
         )
         .withColumn("avg_speed", truncated_mean("speed_sum", "n_reports"))
         .where(F.col("avg_speed") > F.col("speed_limit"))
+        .withColumn("xway", key_xway(F.col("first")) if packed else F.col("first.xway"))
+        .withColumn("time", key_time(F.col("first")) if packed else F.col("first.time"))
     )
     return (
-        per_vehicle.groupBy("arg_id", "window_start", F.col("first.xway").alias("xway"))
+        per_vehicle.groupBy("arg_id", "window_start", "xway")
         .agg(
-            F.min("first.time").alias("time"),
+            F.min("time").alias("time"),
             F.count(F.lit(1)).alias("n_vehicles"),
             F.collect_list("vid").alias("ids"),
         )

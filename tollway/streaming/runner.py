@@ -160,7 +160,8 @@ class StreamingJob:
     def _run_quarantine(self) -> None:
         if self.quarantine is None or self.input_kind != LINES:
             return
-        lines = line_file_stream(self.spark, self.landing, self.max_files_per_trigger)
+        # Stateless: take every landed file in one micro-batch.
+        lines = line_file_stream(self.spark, self.landing, max_files_per_trigger=None)
         bad = malformed_lines(checked_lines(lines))
         FileSink(self.quarantine).start(bad, os.path.join(self.folder, "quarantine-state")).awaitTermination()
 

@@ -30,24 +30,24 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(hadoop_path)
 
 
-def report_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Typed position reports from the Parquet files landing in ``landing``."""
+def _file_stream(spark: SparkSession, landing: str, schema, max_files_per_trigger: int | None) -> DataFrame:
     ensure_folder(spark, landing)
-    return (
-        spark.readStream.schema(POSITION_REPORT_SCHEMA)
-        .option("maxFilesPerTrigger", int(max_files_per_trigger))
-        .parquet(landing)
-    )
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(landing)
 
 
-def line_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Raw report lines from the Parquet files landing in ``landing``."""
-    ensure_folder(spark, landing)
-    return (
-        spark.readStream.schema(REPORT_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", int(max_files_per_trigger))
-        .parquet(landing)
-    )
+def report_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Typed position reports from the Parquet files landing in ``landing``
+    (``None``: every new file in one micro-batch)."""
+    return _file_stream(spark, landing, POSITION_REPORT_SCHEMA, max_files_per_trigger)
+
+
+def line_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Raw report lines from the Parquet files landing in ``landing``
+    (``None``: every new file in one micro-batch)."""
+    return _file_stream(spark, landing, REPORT_LINE_SCHEMA, max_files_per_trigger)
 
 
 def with_event_time(reports: DataFrame, delay_seconds: int) -> DataFrame:
