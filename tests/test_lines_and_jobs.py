@@ -104,3 +104,38 @@ def test_segment_job_writes_both_outputs(spark):
     speeds, fastest = jobs.segment_speed_job(spark, df, speeds_out, fastest_out)
     assert sorted(tuple(r) for r in speeds.collect()) == [(4, 2, 55), (5, 1, 70)]
     assert sorted(tuple(r) for r in fastest.collect()) == [(4, 2, 55), (5, 1, 70)]
+
+
+def test_read_landed_files(spark):
+    from tollway.sources.report_lines import read_landed_files
+
+    root = tempfile.mkdtemp(prefix="landed-")
+    os.makedirs(os.path.join(root, "collector-0001"))
+    # Made-up collector files: one with a header and a carriage return.
+    with open(os.path.join(root, "collector-0001", "reports-000.csv"), "w", newline="") as fh:
+        fh.write("time,vid,speed,xway,lane,dir,seg,pos\n0,1,60,0,4,0,10,5\r\n\n30,2,61,0,4,0,10,5\n")
+    with open(os.path.join(root, "collector-0001", "reports-001.csv"), "w", newline="") as fh:
+        fh.write("60,3,70,0,4,0,10,5\n")
+    lines = read_landed_files(spark, root)
+    got = sorted((r["source_file"], r["line_no"], r["line"]) for r in lines.collect())
+    assert got == [
+        ("collector-0001/reports-000.csv", 1, "time,vid,speed,xway,lane,dir,seg,pos"),
+        ("collector-0001/reports-000.csv", 2, "0,1,60,0,4,0,10,5\r"),
+        ("collector-0001/reports-000.csv", 3, ""),
+        ("collector-0001/reports-000.csv", 4, "30,2,61,0,4,0,10,5"),
+        ("collector-0001/reports-001.csv", 1, "60,3,70,0,4,0,10,5"),
+    ]
+    validation = {r["source_file"]: r for r in ingest.report_file_validation(lines).collect()}
+    assert validation["collector-0001/reports-000.csv"]["has_header"] is True
+    assert validation["collector-0001/reports-000.csv"]["n_valid"] == 1
+
+
+def test_parse_reports_fail_and_drop(spark):
+    from pyspark.errors import PySparkException
+
+    from tollway.sources.report_lines import parse_reports
+
+    df = lines_df(spark, ["0,1,60,0,4,0,10,5", "0,1,x,0,4,0,10,5"])
+    assert parse_reports(df, "drop").count() == 1
+    with pytest.raises(PySparkException, match="malformed report line"):
+        parse_reports(df).select("time").collect()

@@ -23,8 +23,8 @@ from ..schema import EXIT_LANE, HOUR_SECONDS
 from ..sources.reports import read_position_reports, valid_reports
 
 
-def _hourly(streaming: bool) -> Windowing:
-    return Windowing(HOUR_SECONDS, streaming)
+def _hourly(streaming: bool, window_seconds: int = HOUR_SECONDS) -> Windowing:
+    return Windowing(window_seconds, streaming)
 
 
 def exit_lane_counts(
@@ -34,6 +34,7 @@ def exit_lane_counts(
     distinct: bool = False,
     approx: bool = False,
     streaming: bool = False,
+    window_seconds: int = HOUR_SECONDS,
 ) -> DataFrame:
     """Hourly exit-lane traffic.
 
@@ -43,8 +44,9 @@ def exit_lane_counts(
     (``per_xway=False``) ``xway`` is that of the first report ordered by
     (time, vid, xway); with ``per_xway`` the expressway is part of the key.
     ``distinct`` counts distinct vehicles exactly, ``approx`` with a sketch.
+    Windows are hourly unless ``window_seconds`` says otherwise.
     """
-    w = _hourly(streaming)
+    w = _hourly(streaming, window_seconds)
     exits = valid_reports(reports).where(F.col("lane") == F.lit(lane))
     keys = ["lane", "xway"] if per_xway else ["lane"]
     if distinct and approx:

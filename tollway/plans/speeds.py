@@ -21,30 +21,38 @@ from ..sources.reports import read_position_reports, valid_reports
 DEFAULT_SEGMENT = 42
 
 
-def _hourly(streaming: bool) -> Windowing:
-    return Windowing(HOUR_SECONDS, streaming)
+def _hourly(streaming: bool, window_seconds: int = HOUR_SECONDS) -> Windowing:
+    return Windowing(window_seconds, streaming)
 
 
-def hourly_vehicle_rows(reports: DataFrame, keys: list[str], streaming: bool = False) -> DataFrame:
-    """Per hour, ``keys`` and vid: xway of the last report (by time, then
-    greatest xway), report count and truncated mean speed. Keeps the streaming
-    ``window`` column so a second stage can regroup on the same window."""
-    return vehicle_speeds(valid_reports(reports), _hourly(streaming), keys, label="last")
+def hourly_vehicle_rows(
+    reports: DataFrame, keys: list[str], streaming: bool = False, window_seconds: int = HOUR_SECONDS
+) -> DataFrame:
+    """Per window (hourly by default), ``keys`` and vid: xway of the last
+    report (by time, then greatest xway), report count and truncated mean
+    speed. Keeps the streaming ``window`` column so a second stage can regroup
+    on the same window."""
+    return vehicle_speeds(valid_reports(reports), _hourly(streaming, window_seconds), keys, label="last")
 
 
-def segment_vehicle_speeds(reports: DataFrame, segment: int = DEFAULT_SEGMENT, streaming: bool = False) -> DataFrame:
+def segment_vehicle_speeds(
+    reports: DataFrame, segment: int = DEFAULT_SEGMENT, streaming: bool = False, window_seconds: int = HOUR_SECONDS
+) -> DataFrame:
     """``window_start, vid, xway, avg_speed`` for reports on ``segment``."""
     on_segment = reports.where(F.col("seg") == F.lit(int(segment)))
-    rows = hourly_vehicle_rows(on_segment, [], streaming)
-    return _hourly(streaming).finish(rows).select("window_start", "vid", "xway", "avg_speed")
+    rows = hourly_vehicle_rows(on_segment, [], streaming, window_seconds)
+    return _hourly(streaming, window_seconds).finish(rows).select("window_start", "vid", "xway", "avg_speed")
 
 
-def segment_fastest_vehicle(reports: DataFrame, segment: int = DEFAULT_SEGMENT, streaming: bool = False) -> DataFrame:
-    """``window_start, vid, xway, avg_speed``: per hour and xway on
-    ``segment``, the vehicle with the highest mean, least vid on a tie."""
-    w = _hourly(streaming)
+def segment_fastest_vehicle(
+    reports: DataFrame, segment: int = DEFAULT_SEGMENT, streaming: bool = False, window_seconds: int = HOUR_SECONDS
+) -> DataFrame:
+    """``window_start, vid, xway, avg_speed``: per window and xway on
+    ``segment``, the vehicle with the highest mean, least vid on a tie. Both
+    stages share the window."""
+    w = _hourly(streaming, window_seconds)
     on_segment = reports.where(F.col("seg") == F.lit(int(segment)))
-    rows = hourly_vehicle_rows(on_segment, [], streaming)
+    rows = hourly_vehicle_rows(on_segment, [], streaming, window_seconds)
     return w.finish(fastest_per_xway(rows, w, [])).select("window_start", "vid", "xway", "avg_speed")
 
 

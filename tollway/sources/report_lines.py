@@ -8,7 +8,7 @@ go to a quarantine with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.lines import with_line_checks
@@ -34,6 +34,43 @@ def read_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "report_lines"))
 
 
+def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed collector CSV files under ``root``, as report lines.
+
+    Gives the ``report_lines`` layout: ``source_file`` (path relative to
+    ``root``), ``line_no`` (1-based), ``line`` (without its line break) and
+    ``landed_at`` (the file's modification time). Only ``\n`` ends a line, so
+    a carriage return stays part of the line and is judged by the line check.
+    Line numbers come from each split's byte offset and the row order inside
+    it; numbering is a window per file, so a file's lines meet in one task.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_root = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hadoop_root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = fs.makeQualified(hadoop_root).toString().rstrip("/") + "/"
+    raw = (
+        spark.read.option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
+        .text(root)
+        .select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+            F.monotonically_increasing_id().alias("row_id"),
+        )
+    )
+    in_file = Window.partitionBy("path").orderBy("block", "row_id")
+    return raw.select(
+        F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})"))
+        .otherwise(F.col("path"))
+        .alias("source_file"),
+        F.row_number().over(in_file).cast("int").alias("line_no"),
+        "line",
+        F.col("landed_at").cast("timestamp").alias("landed_at"),
+    )
+
+
 def checked_lines(lines: DataFrame) -> DataFrame:
     """Lines with ``reason``/``field_index`` and the typed fields."""
     return with_line_checks(lines)
@@ -44,6 +81,32 @@ def well_formed_reports(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
 
 
+def parse_reports(lines: DataFrame, on_malformed: str = "fail") -> DataFrame:
+    """Typed reports from report lines.
+
+    ``"drop"`` leaves malformed lines out. ``"fail"`` (the default) makes the
+    job that evaluates the result stop at the first malformed line, naming its
+    file, line number and reason; the check sits in a filter so that column
+    pruning cannot remove it.
+    """
+    checked = checked_lines(lines)
+    if on_malformed == "drop":
+        return well_formed_reports(checked)
+    if on_malformed != "fail":
+        raise ValueError(f"on_malformed must be 'fail' or 'drop', got {on_malformed!r}")
+    message = F.concat(
+        F.lit("malformed report line "),
+        F.col("source_file"),
+        F.lit(":"),
+        F.col("line_no").cast("string"),
+        F.lit(" ("),
+        F.col("reason"),
+        F.lit(")"),
+    )
+    guard = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.lit(True))
+    return checked.where(guard.cast("boolean")).select(*TYPED_COLUMNS)
+
+
 def malformed_lines(checked: DataFrame) -> DataFrame:
     """Malformed lines unchanged, with the reason and the failing field."""
     return checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
