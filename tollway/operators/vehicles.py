@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ordering import (
-    decode_time,
     decode_xway,
     fastest_key,
     fastest_speed,
@@ -131,4 +130,4 @@ def xway_changes(reports: DataFrame, w: Windowing) -> DataFrame:
     )
 
 
-__all__ = ["vehicle_speeds", "speeding_rosters", "fastest_per_xway", "xway_changes", "decode_time"]
+__all__ = ["vehicle_speeds", "speeding_rosters", "fastest_per_xway", "xway_changes"]

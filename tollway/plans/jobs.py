@@ -13,6 +13,7 @@ fields of every line and writes a Parquet table partitioned by ``status``
 
 Output folders are checked up front and never overwritten. The staged table
 lives under the session's checkpoint folder and can be reused by later runs.
+Drop mode without a quarantine needs neither, so it parses on the fly.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from ..sources.report_lines import (
     checked_lines,
     read_report_lines,
     staged_rows,
+    well_formed_reports,
 )
 from ..schema import REPORT_FIELDS
 from .lanes import exit_lane_counts
@@ -82,6 +84,17 @@ def stage_report_lines(spark: SparkSession, lines: DataFrame, path: str) -> Stag
     return StagedReports(spark, path)
 
 
+@dataclass(frozen=True)
+class ParsedReports:
+    """Reports parsed on the fly, for drop mode without a quarantine: one
+    read of the lines and no staged copy."""
+
+    lines: DataFrame
+
+    def reports(self) -> DataFrame:
+        return well_formed_reports(checked_lines(self.lines)).select(*REPORT_FIELDS)
+
+
 def _prepare(
     spark: SparkSession,
     lines: DataFrame,
@@ -89,11 +102,13 @@ def _prepare(
     on_malformed: str,
     quarantine: str | None,
     staging: str | None,
-) -> StagedReports:
+) -> StagedReports | ParsedReports:
     if on_malformed not in (FAIL, DROP):
         raise ValueError(f"on_malformed must be {FAIL!r} or {DROP!r}, got {on_malformed!r}")
     refuse_existing(spark, *outputs, quarantine)
     checkpoint_root(spark)
+    if on_malformed == DROP and quarantine is None and staging is None:
+        return ParsedReports(lines)
     staged = stage_report_lines(spark, lines, staging or work_folder(spark, "staged-report-lines"))
     n_bad = staged.malformed().count()
     if n_bad and on_malformed == FAIL:

@@ -15,11 +15,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "tollway", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
     """A session with the settings these jobs are written for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions from
     runtime sizes, and splits skewed join partitions; the session clock is UTC.
+    Streaming state (open windows per vehicle) lives in RocksDB on local disk
+    rather than on the JVM heap, with changelog checkpointing.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -30,6 +35,8 @@ def build_session(app_name: str = "tollway", master: str | None = None, shuffle_
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -37,7 +37,7 @@ from .sources import line_file_stream
 
 
 def _job(spark, landing, folder, output, build, flush, input_kind, watermark_delay, max_files_per_trigger,
-         csv_columns=None, quarantine=None, name="report-job", state_partitions=None) -> StreamingJob:
+         csv_columns=None, quarantine=None, name=None, state_partitions=None) -> StreamingJob:
     if csv_columns is None:
         sink = FileSink(output)
     else:

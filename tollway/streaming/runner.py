@@ -50,10 +50,13 @@ class FileSink:
     columns: list[str] | None = None
     partition_by: list[str] = field(default_factory=list)
 
-    def start(self, result: DataFrame, checkpoint: str):
+    def start(self, result: DataFrame, checkpoint: str, name: str | None = None):
         out = result.select(*(self.columns + self.partition_by)) if self.columns else result
+        writer = out.writeStream
+        if name:
+            writer = writer.queryName(name)
         writer = (
-            out.writeStream.outputMode("append")
+            writer.outputMode("append")
             .format(self.fmt)
             .option("path", self.path)
             .option("checkpointLocation", checkpoint)
@@ -73,9 +76,12 @@ class BatchSink:
 
     write: Callable[[DataFrame, int], None]
 
-    def start(self, result: DataFrame, checkpoint: str):
+    def start(self, result: DataFrame, checkpoint: str, name: str | None = None):
+        writer = result.writeStream
+        if name:
+            writer = writer.queryName(name)
         return (
-            result.writeStream.outputMode("append")
+            writer.outputMode("append")
             .foreachBatch(self.write)
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
@@ -102,7 +108,7 @@ class StreamingJob:
     watermark_delay: int = 0
     max_files_per_trigger: int = 1
     quarantine: str | None = None
-    query_name: str = "report-job"
+    query_name: str | None = None
     state_partitions: int | None = None
 
     def __post_init__(self):
@@ -150,7 +156,7 @@ class StreamingJob:
 
     def _run_main(self) -> None:
         result = self.build(with_event_time(self._reports(), self.watermark_delay))
-        query = self._start(lambda: self.sink.start(result, os.path.join(self.folder, "state")))
+        query = self._start(lambda: self.sink.start(result, os.path.join(self.folder, "state"), self.query_name))
         query.awaitTermination()
         for progress in query.recentProgress:
             operators = getattr(progress, "stateOperators", None) or []
