@@ -73,14 +73,15 @@ def decode_time(window_seconds: int, name: str) -> Column:
     return F.col(f"{name}.time")
 
 
-# Packing (time - window_start, vid, xway) into one decimal(38,0): 29 decimal
-# places below the time offset hold the shifted vid (20 digits) and shifted
-# xway (10 digits); offsets below 10^8 keep the key under 10^38.
+# Packing (time - window_start, vid, xway) into one decimal(38,0): the 30
+# decimal places below the time offset hold the shifted vid (below 2^64, 20
+# digits) and the shifted xway (below 2^32, 10 digits); offsets below 10^7
+# keep the key under 10^38.
 _DEC = "DECIMAL(38,0)"
 _VID_BIAS = 2**63
-_TIME_SCALE = 10**29
+_TIME_SCALE = 10**30
 _VID_SCALE = 10**10
-MAX_DECIMAL_WINDOW_SECONDS = 10**8
+MAX_DECIMAL_WINDOW_SECONDS = 10**7
 
 
 def report_key(window_seconds: int) -> Column:
@@ -92,30 +93,122 @@ def report_key(window_seconds: int) -> Column:
     )
 
 
-def first_report_agg(window_seconds: int, name: str = "first_report") -> Column:
-    """Least (time, vid, xway) of a group whose rows share one window.
+class FirstReportLabel:
+    """Least (time, vid, xway) of a group whose rows share one window, as
+    hash-aggregatable keys.
 
-    Exit-lane counts label each hour with the xway of the first report ordered
-    by time, vehicle and expressway. With the window offset bounded, the three
-    pack into one decimal(38,0), which keeps the aggregate a hash aggregate
-    with partial aggregation; beyond the bound it falls back to a struct
-    (sort-based aggregate).
+    Exit-lane counts label each hour with the time and xway of the first
+    report ordered by time, vehicle and expressway. Most rows pack into one
+    long: the time offset in the window (enough bits for the window length),
+    the vid and the xway in fixed bit fields (for hourly windows, vids within
+    about +-1.7e10 and xways within +-32768). A row whose vid or xway does not
+    fit those fields instead gets the decimal(38,0) key of :func:`report_key`;
+    each key has its own ``min`` and the two candidates are compared once per
+    group. Windows longer than 10^7 s fall back to a struct (sort-based).
     """
-    if 0 < int(window_seconds) <= MAX_DECIMAL_WINDOW_SECONDS:
-        return F.min(report_key(window_seconds)).alias(name)
-    return F.min(F.struct("time", "vid", "xway")).alias(name)
+
+    XWAY_BITS = 16
+    MIN_VID_BITS = 24
+
+    def __init__(self, window_seconds: int, name: str = "first_report"):
+        self.seconds = int(window_seconds)
+        self.name = name
+        self.time_bits = max(1, (self.seconds - 1).bit_length())
+        self.vid_bits = 63 - self.time_bits - self.XWAY_BITS
+        self.packs_long = self.vid_bits >= self.MIN_VID_BITS
+        self.packs_decimal = 0 < self.seconds <= MAX_DECIMAL_WINDOW_SECONDS
+
+    @property
+    def _long(self) -> str:
+        return f"{self.name}_long"
+
+    @property
+    def _dec(self) -> str:
+        return f"{self.name}_dec"
+
+    def _fits_long(self) -> str:
+        vb, xb = self.vid_bits, self.XWAY_BITS
+        return (
+            f"(vid >= {-(2 ** (vb - 1))} AND vid < {2 ** (vb - 1)}"
+            f" AND xway >= {-(2 ** (xb - 1))} AND xway < {2 ** (xb - 1)})"
+        )
+
+    def _long_key(self) -> Column:
+        vb, xb = self.vid_bits, self.XWAY_BITS
+        return F.expr(
+            f"CASE WHEN {self._fits_long()} THEN"
+            f" shiftleft(time - window_start, {vb + xb})"
+            f" + shiftleft(vid + {2 ** (vb - 1)}, {xb})"
+            f" + (CAST(xway AS BIGINT) + {2 ** (xb - 1)}) END"
+        )
+
+    def aggs(self) -> list[Column]:
+        """Aggregates over report rows."""
+        if not self.packs_decimal:
+            return [F.min(F.struct("time", "vid", "xway")).alias(self.name)]
+        out = [F.min(F.when(~F.expr(self._fits_long()), report_key(self.seconds))).alias(self._dec)]
+        if self.packs_long:
+            out.insert(0, F.min(self._long_key()).alias(self._long))
+        else:
+            out = [F.min(report_key(self.seconds)).alias(self._dec)]
+        return out
+
+    def merge_aggs(self) -> list[Column]:
+        """Aggregates over rows that already carry this label's columns."""
+        if not self.packs_decimal:
+            return [F.min(self.name).alias(self.name)]
+        cols = [self._long, self._dec] if self.packs_long else [self._dec]
+        return [F.min(c).alias(c) for c in cols]
+
+    def _candidates(self) -> tuple[Column, Column | None]:
+        ws = F.col("window_start")
+        d = F.col(self._dec)
+        dec = F.struct(
+            (ws + F.expr(f"CAST(`{self._dec}` div CAST({_TIME_SCALE} AS {_DEC}) AS BIGINT)")).alias("time"),
+            # vid * 10^10 is exact in decimal; ``div`` yields a long, and the
+            # quotient (the vid itself) fits one.
+            F.expr(
+                f"(`{self._dec}` % CAST({_TIME_SCALE} AS {_DEC}) - `{self._dec}` % CAST({_VID_SCALE} AS {_DEC})"
+                f" - CAST({_VID_BIAS * _VID_SCALE} AS {_DEC})) div CAST({_VID_SCALE} AS {_DEC})"
+            ).alias("vid"),
+            F.expr(f"CAST(CAST(`{self._dec}` % CAST({_VID_SCALE} AS {_DEC}) AS BIGINT) - {_XWAY_BIAS} AS INT)").alias("xway"),
+        )
+        dec = F.when(d.isNotNull(), dec)
+        if not self.packs_long:
+            return dec, None
+        vb, xb = self.vid_bits, self.XWAY_BITS
+        k = F.col(self._long)
+        lng = F.when(
+            k.isNotNull(),
+            F.struct(
+                (ws + F.shiftright(k, vb + xb)).alias("time"),
+                (F.shiftright(k, xb).bitwiseAND(F.lit(2**vb - 1)) - F.lit(2 ** (vb - 1))).alias("vid"),
+                (k.bitwiseAND(F.lit(2**xb - 1)) - F.lit(2 ** (xb - 1))).cast("int").alias("xway"),
+            ),
+        )
+        return dec, lng
+
+    def _first(self) -> Column:
+        if not self.packs_decimal:
+            return F.col(self.name)
+        dec, lng = self._candidates()
+        if lng is None:
+            return dec
+        return F.when(dec.isNull(), lng).when(lng.isNull(), dec).otherwise(F.least(lng, dec))
+
+    def time(self) -> Column:
+        return self._first().getField("time")
+
+    def xway(self) -> Column:
+        return self._first().getField("xway")
 
 
 def report_key_time(window_seconds: int, name: str) -> Column:
-    if 0 < int(window_seconds) <= MAX_DECIMAL_WINDOW_SECONDS:
-        return F.expr(f"window_start + CAST(`{name}` div CAST({_TIME_SCALE} AS {_DEC}) AS BIGINT)")
-    return F.col(f"{name}.time")
+    return FirstReportLabel(window_seconds, name).time()
 
 
 def report_key_xway(window_seconds: int, name: str) -> Column:
-    if 0 < int(window_seconds) <= MAX_DECIMAL_WINDOW_SECONDS:
-        return F.expr(f"CAST(CAST(`{name}` % CAST({_VID_SCALE} AS {_DEC}) AS BIGINT) - {_XWAY_BIAS} AS INT)")
-    return F.col(f"{name}.xway")
+    return FirstReportLabel(window_seconds, name).xway()
 
 
 # Top-1 by speed: (2^31 - avg_speed) then vid, packed as a decimal(38,0) so

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ordering import first_report_agg, report_key_time, report_key_xway
+from ..functions.ordering import FirstReportLabel
 from .windowing import Windowing
 
 # Relative standard deviation asked of HyperLogLog++ for approximate distinct
@@ -22,15 +22,13 @@ APPROX_RSD = 0.03
 def labelled_counts(reports: DataFrame, w: Windowing, keys: list[str]) -> DataFrame:
     """Per window and ``keys``: least time, xway of the first report ordered
     by (time, vid, xway), and the number of reports."""
+    label = FirstReportLabel(w.seconds)
     grouped = w.bucket(reports).groupBy(*w.keys, *keys)
-    return grouped.agg(
-        first_report_agg(w.seconds, "first_report"),
-        F.count(F.lit(1)).alias("n_reports"),
-    ).select(
+    return grouped.agg(*label.aggs(), F.count(F.lit(1)).alias("n_reports")).select(
         *w.keys,
         *keys,
-        report_key_time(w.seconds, "first_report").alias("time"),
-        report_key_xway(w.seconds, "first_report").alias("xway_label"),
+        label.time().alias("time"),
+        label.xway().alias("xway_label"),
         "n_reports",
     )
 
@@ -43,19 +41,16 @@ def labelled_distinct_vehicles(reports: DataFrame, w: Windowing, keys: list[str]
     per vehicle first (partially, map-side), then vehicles are counted. A hot
     vehicle id costs one row per map task, not one row per report.
     """
-    per_vehicle = (
-        w.bucket(reports)
-        .groupBy(*w.keys, *keys, "vid")
-        .agg(first_report_agg(w.seconds, "first_report"))
-    )
+    label = FirstReportLabel(w.seconds)
+    per_vehicle = w.bucket(reports).groupBy(*w.keys, *keys, "vid").agg(*label.aggs())
     return (
         per_vehicle.groupBy(*w.keys, *keys)
-        .agg(F.min("first_report").alias("first_report"), F.count(F.lit(1)).alias("n_vehicles"))
+        .agg(*label.merge_aggs(), F.count(F.lit(1)).alias("n_vehicles"))
         .select(
             *w.keys,
             *keys,
-            report_key_time(w.seconds, "first_report").alias("time"),
-            report_key_xway(w.seconds, "first_report").alias("xway_label"),
+            label.time().alias("time"),
+            label.xway().alias("xway_label"),
             "n_vehicles",
         )
     )
@@ -64,18 +59,16 @@ def labelled_distinct_vehicles(reports: DataFrame, w: Windowing, keys: list[str]
 def labelled_approx_vehicles(reports: DataFrame, w: Windowing, keys: list[str]) -> DataFrame:
     """As :func:`labelled_distinct_vehicles` with a HyperLogLog++ sketch per
     group: one pass, fixed memory per group, insensitive to repeated reports."""
+    label = FirstReportLabel(w.seconds)
     return (
         w.bucket(reports)
         .groupBy(*w.keys, *keys)
-        .agg(
-            first_report_agg(w.seconds, "first_report"),
-            F.approx_count_distinct("vid", APPROX_RSD).alias("n_vehicles"),
-        )
+        .agg(*label.aggs(), F.approx_count_distinct("vid", APPROX_RSD).alias("n_vehicles"))
         .select(
             *w.keys,
             *keys,
-            report_key_time(w.seconds, "first_report").alias("time"),
-            report_key_xway(w.seconds, "first_report").alias("xway_label"),
+            label.time().alias("time"),
+            label.xway().alias("xway_label"),
             "n_vehicles",
         )
     )
