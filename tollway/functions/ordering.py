@@ -44,7 +44,7 @@ def key_xway(key: Column) -> Column:
 
 def key_time(key: Column, window_start: str = "window_start") -> Column:
     """The time packed into a :func:`time_xway_key`."""
-    return F.col(window_start) + F.floor(key / F.lit(_XWAY_SPAN)).cast("bigint")
+    return F.col(window_start) + F.shiftright(key, 32)
 
 
 def first_xway_agg(window_seconds: int, name: str = "first_key") -> Column:
@@ -67,12 +67,6 @@ def decode_xway(window_seconds: int, name: str) -> Column:
     return F.col(f"{name}.xway")
 
 
-def decode_time(window_seconds: int, name: str) -> Column:
-    if can_pack(window_seconds):
-        return key_time(F.col(name))
-    return F.col(f"{name}.time")
-
-
 # Packing (time - window_start, vid, xway) into one decimal(38,0): the 30
 # decimal places below the time offset hold the shifted vid (below 2^64, 20
 # digits) and the shifted xway (below 2^32, 10 digits); offsets below 10^7
@@ -203,12 +197,8 @@ class FirstReportLabel:
         return self._first().getField("xway")
 
 
-def report_key_time(window_seconds: int, name: str) -> Column:
-    return FirstReportLabel(window_seconds, name).time()
 
 
-def report_key_xway(window_seconds: int, name: str) -> Column:
-    return FirstReportLabel(window_seconds, name).xway()
 
 
 # Top-1 by speed: (2^31 - avg_speed) then vid, packed as a decimal(38,0) so

@@ -42,8 +42,3 @@ def event_timestamp(time: Column | str) -> Column:
     """The report second as a Spark timestamp, for watermarks and ``window``."""
     t = F.col(time) if isinstance(time, str) else time
     return F.timestamp_seconds(t)
-
-
-def window_struct_start(window_col: str = "window") -> Column:
-    """Epoch seconds of the start of a Spark ``window`` struct."""
-    return F.unix_seconds(F.col(f"{window_col}.start"))
