@@ -11,11 +11,11 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def reference_sql(name: str) -> str:
+def query_sql(name: str) -> str:
     """Plain-SQL statement of query ``name`` over tables registered by name."""
     with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
         return fh.read()
 
 
-def reference_sql_names() -> list[str]:
+def query_sql_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))

@@ -8,6 +8,11 @@ closed goes to the side output instead. An hour's count is emitted once, when
 an event-time timeout at the hour's end fires. So, per hour and xway, the
 emitted count plus the side rows equals every report received.
 
+A busy expressway-hour is one key; so that it does not load one task, the key
+also holds a salt (a hash of the report, ``SALTS`` values). Every salted part
+of an hour closes at the same watermark, so all partial counts of an hour are
+emitted in the same micro-batch, where the writer adds them up.
+
 The watermark itself is declared on the reports' event time as usual. The
 operator's own input filter for late rows would drop exactly the rows this
 job must keep, so the column the operator sees as its event time is a
@@ -30,6 +35,7 @@ HOLD_TIME = "2200-01-01 00:00:00"
 
 COUNT = "count"
 LATE = "late"
+SALTS = 16
 
 _REPORT_COLUMNS = [f.name for f in POSITION_REPORT_SCHEMA.fields]
 OUTPUT_SCHEMA = (
@@ -47,8 +53,8 @@ def _count_row(window_start_value: int, xway: int, n: int, first: int) -> pd.Dat
 
 
 def _count_or_divert(key, batches, state):
-    """Per (hour, xway): add on-time reports to the open count, divert reports
-    for a closed hour, and emit the count when the hour closes."""
+    """Per (hour, xway, salt): add on-time reports to the open count, divert
+    reports for a closed hour, and emit the count when the hour closes."""
     ws, xway = int(key[0]), int(key[1])
     end_ms = (ws + HOUR_SECONDS) * 1000
     watermark = state.getCurrentWatermarkMs()
@@ -78,26 +84,28 @@ def _count_or_divert(key, batches, state):
     state.setTimeoutTimestamp(end_ms - 1)
 
 
-def hourly_counts_with_late(reports: DataFrame) -> DataFrame:
-    """Stream of ``count`` rows (window_start, xway, n_reports, first_time)
-    and ``late`` rows (the nine report columns and window_start).
+def hourly_counts_with_late(reports: DataFrame, salts: int = SALTS) -> DataFrame:
+    """Stream of ``count`` rows (window_start, xway, n_reports, first_time;
+    one per salted part of an hour) and ``late`` rows (the nine report
+    columns and window_start).
 
     ``reports`` must already carry the event-time watermark (see
     ``streaming.sources.with_event_time``)."""
     keyed = reports.select(
         *_REPORT_COLUMNS,
         window_start("time", HOUR_SECONDS).alias("window_start"),
+        F.pmod(F.xxhash64("vid", "time", "recv_time"), F.lit(int(salts))).alias("salt"),
         F.lit(HOLD_TIME).cast("timestamp").alias("hold_ts", metadata={"spark.watermarkDelayMs": 0}),
     )
-    return keyed.groupBy("window_start", "xway").applyInPandasWithState(
+    return keyed.groupBy("window_start", "xway", "salt").applyInPandasWithState(
         _count_or_divert, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
 class LateSplitWriter:
-    """Writes one micro-batch: counts to ``counts`` and late reports to
-    ``late``, each under ``batch_id=<n>/`` with overwrite, so a replayed
-    batch replaces only its own output."""
+    """Writes one micro-batch: counts to ``counts`` (salted parts added up)
+    and late reports to ``late``, each under ``batch_id=<n>/`` with
+    overwrite, so a replayed batch replaces only its own output."""
 
     def __init__(self, counts: str, late: str):
         self.counts = counts
@@ -108,7 +116,8 @@ class LateSplitWriter:
         try:
             (
                 batch.where(F.col("kind") == F.lit(COUNT))
-                .select("window_start", "xway", "n_reports", "first_time")
+                .groupBy("window_start", "xway")
+                .agg(F.sum("n_reports").alias("n_reports"), F.min("first_time").alias("first_time"))
                 .write.mode("overwrite")
                 .parquet(f"{self.counts}/batch_id={batch_id}")
             )
