@@ -139,3 +139,21 @@ def test_parse_reports_fail_and_drop(spark):
     assert parse_reports(df, "drop").count() == 1
     with pytest.raises(PySparkException, match="malformed report line"):
         parse_reports(df).select("time").collect()
+
+
+def test_read_landed_files_numbers_lines_across_splits(spark):
+    from tollway.sources.report_lines import read_landed_files
+
+    root = tempfile.mkdtemp(prefix="landed-big-")
+    # One made-up file large enough to be read as several splits.
+    lines = [f"{i},{i % 97},60,0,4,0,10,5" for i in range(60000)]
+    with open(os.path.join(root, "reports-000.csv"), "w") as fh:
+        fh.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_landed_files(spark, root)
+        assert got.rdd.getNumPartitions() > 4
+        rows = got.select("line_no", "line").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r["line_no"], r["line"]) for r in rows) == [(i + 1, t) for i, t in enumerate(lines)]

@@ -41,8 +41,13 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     ``root``), ``line_no`` (1-based), ``line`` (without its line break) and
     ``landed_at`` (the file's modification time). Only ``\n`` ends a line, so
     a carriage return stays part of the line and is judged by the line check.
-    Line numbers come from each split's byte offset and the row order inside
-    it; numbering is a window per file, so a file's lines meet in one task.
+
+    Line numbers without sorting any file: a file is read as splits (byte
+    ranges), each split's lines arrive in order inside one scan partition,
+    where ``monotonically_increasing_id`` is consecutive. One small aggregate
+    gives each split's line count and first id; a running sum over a file's
+    splits (one row per split) gives the lines before it; a broadcast join
+    adds that offset back. A very large file costs no more than a small one.
     """
     jvm = spark.sparkContext._jvm
     hadoop_root = jvm.org.apache.hadoop.fs.Path(root)
@@ -60,12 +65,19 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    in_file = Window.partitionBy("path").orderBy("block", "row_id")
-    return raw.select(
+    splits = raw.groupBy("path", "block").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.min("row_id").alias("first_id")
+    )
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "path", "block", "first_id", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("lines_before")
+    )
+    numbered = raw.join(F.broadcast(offsets), ["path", "block"])
+    return numbered.select(
         F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})"))
         .otherwise(F.col("path"))
         .alias("source_file"),
-        F.row_number().over(in_file).cast("int").alias("line_no"),
+        (F.col("lines_before") + F.col("row_id") - F.col("first_id") + F.lit(1)).cast("int").alias("line_no"),
         "line",
         F.col("landed_at").cast("timestamp").alias("landed_at"),
     )
