@@ -121,3 +121,19 @@ def test_same_plan_as_batch(spark):
     )
     job.finish()
     assert out_rows(spark, landing) == [(0, 0, 0, 4, 3), (3600, 3600, 0, 4, 1)]
+
+
+def test_continuous_start_then_finish(spark):
+    landing = Landing(spark)
+    landing.add([0, 10])
+    job = exit_job(spark, landing)
+    query = job.start("1 second")
+    try:
+        query.processAllAvailable()
+        landing.add([3700])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert [r[0] for r in out_rows(spark, landing)] == [0]
+    job.finish()
+    assert out_rows(spark, landing) == [(0, 0, 0, 4, 2), (3600, 3700, 0, 4, 1)]

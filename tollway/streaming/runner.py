@@ -50,7 +50,7 @@ class FileSink:
     columns: list[str] | None = None
     partition_by: list[str] = field(default_factory=list)
 
-    def start(self, result: DataFrame, checkpoint: str, name: str | None = None):
+    def start(self, result: DataFrame, checkpoint: str, name: str | None = None, interval: str | None = None):
         out = result.select(*(self.columns + self.partition_by)) if self.columns else result
         writer = out.writeStream
         if name:
@@ -60,8 +60,8 @@ class FileSink:
             .format(self.fmt)
             .option("path", self.path)
             .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
         )
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         if self.fmt == "csv":
             writer = writer.option("header", "false")
         if self.partition_by:
@@ -76,17 +76,13 @@ class BatchSink:
 
     write: Callable[[DataFrame, int], None]
 
-    def start(self, result: DataFrame, checkpoint: str, name: str | None = None):
+    def start(self, result: DataFrame, checkpoint: str, name: str | None = None, interval: str | None = None):
         writer = result.writeStream
         if name:
             writer = writer.queryName(name)
-        return (
-            writer.outputMode("append")
-            .foreachBatch(self.write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
+        writer = writer.outputMode("append").foreachBatch(self.write).option("checkpointLocation", checkpoint)
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        return writer.start()
 
 
 @dataclass
@@ -171,6 +167,15 @@ class StreamingJob:
         bad = malformed_lines(checked_lines(lines))
         FileSink(self.quarantine).start(bad, os.path.join(self.folder, "quarantine-state")).awaitTermination()
 
+    def start(self, interval: str = "1 minute"):
+        """Run continuously, taking new files every ``interval``; returns the
+        running query (stop it with ``stop()``; state is kept). Call
+        :meth:`finish` after stopping to close the last windows."""
+        result = self.build(with_event_time(self._reports(), self.watermark_delay))
+        return self._start(
+            lambda: self.sink.start(result, os.path.join(self.folder, "state"), self.query_name, interval)
+        )
+
     def run(self) -> None:
         """Take every file landed so far, then stop (state is kept)."""
         self._run_main()
