@@ -103,8 +103,9 @@ def speeding_vehicles_by_direction(
 
 
 def _segment_bounds(reports: DataFrame) -> tuple[int, int] | None:
-    """Least and greatest segment among valid reports (one small aggregate)."""
-    row = valid_reports(reports).agg(F.min("seg").alias("lo"), F.max("seg").alias("hi")).first()
+    """Least and greatest segment of any report: a range that holds every
+    valid report's segment, from a scan of the ``seg`` column alone."""
+    row = reports.agg(F.min("seg").alias("lo"), F.max("seg").alias("hi")).first()
     if row is None or row["lo"] is None:
         return None
     return int(row["lo"]), int(row["hi"])
