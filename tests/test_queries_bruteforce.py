@@ -11,7 +11,10 @@ from tollway.plans import audit, lanes, speeding, speeds
 
 SCHEMA = "time bigint, vid bigint, speed int, xway int, lane int, dir int, seg int, pos int, recv_time bigint"
 
-maybe = lambda s: st.one_of(s, st.none())
+def maybe(strategy):
+    return st.one_of(strategy, st.none())
+
+
 report = st.tuples(
     st.integers(0, 3 * 3600),
     st.sampled_from([0, 1, 2, 3, 9, 10, 11]),
@@ -41,6 +44,10 @@ def ws(t, w=3600):
     return t - t % w
 
 
+def no_null(row):
+    return tuple(-1 if v is None else v for v in row)
+
+
 def check(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
     good = valid(rows)
@@ -91,7 +98,6 @@ def check(spark, rows):
         earlier = [q[0] for q in good if q[8] < r[8]]
         if earlier and ws(r[0]) + 3600 <= max(earlier):
             want.append(r + (ws(r[0]), max(earlier)))
-    no_null = lambda t: tuple(-1 if v is None else v for v in t)
     got = sorted(no_null(r) for r in audit.late_report_audit(df).collect())
     assert got == sorted(no_null(t) for t in want)
 
