@@ -91,6 +91,24 @@ def vehicle_hourly_stream(spark, landing, folder, output, watermark_delay=0, max
                 flush_report(), REPORTS, watermark_delay, max_files_per_trigger, state_partitions=state_partitions)
 
 
+def stretch_volume_stream(spark, landing, folder, output, watermark_delay=0, max_files_per_trigger=1,
+                          state_partitions: int | None = None) -> StreamingJob:
+    """Hourly report count and truncated mean speed per xway, dir and seg
+    (traffic volume on every stretch) over the typed feed."""
+    return _job(spark, landing, folder, output, lambda r: lanes.xway_segment_hourly_counts(r, streaming=True),
+                flush_report(), REPORTS, watermark_delay, max_files_per_trigger,
+                state_partitions=state_partitions)
+
+
+def network_fastest_stream(spark, landing, folder, output, watermark_delay=0, max_files_per_trigger=1,
+                           state_partitions: int | None = None) -> StreamingJob:
+    """Per hour and xway, the vehicle with the highest hourly mean speed over
+    the whole network, from the typed feed."""
+    return _job(spark, landing, folder, output, lambda r: speeds.xway_hourly_fastest(r, streaming=True),
+                flush_report(), REPORTS, watermark_delay, max_files_per_trigger,
+                state_partitions=state_partitions)
+
+
 def segment_speed_stream(spark, landing, folder, output, segment=speeds.DEFAULT_SEGMENT, fastest=False,
                          watermark_delay=0, max_files_per_trigger=1, state_partitions: int | None = None) -> StreamingJob:
     """Per-vehicle hourly means on one segment, or (``fastest``) the fastest
