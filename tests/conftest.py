@@ -43,18 +43,23 @@ def duck(folder: str):
 
 
 def normalise(pdf):
+    """Frames from Spark and DuckDB in one form: nullable 64-bit integers
+    (integral columns with nulls can arrive as floats), naive UTC
+    timestamps, nullable booleans; rows sorted."""
     pdf = pdf.copy()
     for c in pdf.columns:
-        if str(pdf[c].dtype).startswith("datetime64") and getattr(pdf[c].dt, "tz", None) is not None:
-            pdf[c] = pdf[c].dt.tz_convert("UTC").dt.tz_localize(None)
-        if str(pdf[c].dtype).startswith("datetime64"):
+        dtype = str(pdf[c].dtype)
+        if dtype.startswith("datetime64"):
+            if getattr(pdf[c].dt, "tz", None) is not None:
+                pdf[c] = pdf[c].dt.tz_convert("UTC").dt.tz_localize(None)
             pdf[c] = pdf[c].astype("datetime64[us]")
-        if str(pdf[c].dtype).startswith(("int", "Int", "uint", "UInt", "float", "Float")):
-            pdf[c] = pdf[c].astype("Int64") if pdf[c].isna().any() or str(pdf[c].dtype).startswith(("int", "Int", "uint", "UInt")) else pdf[c]
-        elif str(pdf[c].dtype) in ("bool", "boolean"):
+        elif dtype.lower().startswith(("int", "uint")):
+            pdf[c] = pdf[c].astype("Int64")
+        elif dtype.lower().startswith("float") and pdf[c].isna().any():
+            pdf[c] = pdf[c].astype("Int64")
+        elif dtype in ("bool", "boolean"):
             pdf[c] = pdf[c].astype("boolean")
-    cols = list(pdf.columns)
-    return pdf.sort_values(cols, na_position="first").reset_index(drop=True)
+    return pdf.sort_values(list(pdf.columns), na_position="first").reset_index(drop=True)
 
 
 def rows_of(df):
