@@ -46,7 +46,7 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     ranges), each split's lines arrive in order inside one scan partition,
     where ``monotonically_increasing_id`` is consecutive. One small aggregate
     gives each split's line count and first id; a running sum over a file's
-    splits (one row per split) gives the lines before it; a broadcast join
+    splits (one row per split) gives the lines before it; a join on the split
     adds that offset back. A very large file costs no more than a small one.
     """
     jvm = spark.sparkContext._jvm
@@ -72,7 +72,9 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     offsets = splits.select(
         "path", "block", "first_id", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("lines_before")
     )
-    numbered = raw.join(F.broadcast(offsets), ["path", "block"])
+    # One row per split: Spark broadcasts it when its measured size is small
+    # and joins by shuffle otherwise.
+    numbered = raw.join(offsets, ["path", "block"])
     return numbered.select(
         F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})"))
         .otherwise(F.col("path"))
