@@ -133,7 +133,7 @@ def test_continuous_start_then_finish(spark):
         landing.add([3700])
         query.processAllAvailable()
     finally:
-        query.stop()
+        job.stop()
     assert [r[0] for r in out_rows(spark, landing)] == [0]
     job.finish()
     assert out_rows(spark, landing) == [(0, 0, 0, 4, 2), (3600, 3700, 0, 4, 1)]

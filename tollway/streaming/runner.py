@@ -159,22 +159,37 @@ class StreamingJob:
             if operators:
                 self.dropped_late += int(getattr(operators[0], "numRowsDroppedByWatermark", 0) or 0)
 
-    def _run_quarantine(self) -> None:
+    def _start_quarantine(self, interval: str | None = None):
         if self.quarantine is None or self.input_kind != LINES:
-            return
+            return None
         # Stateless: take every landed file in one micro-batch.
         lines = line_file_stream(self.spark, self.landing, max_files_per_trigger=None)
         bad = malformed_lines(checked_lines(lines))
-        FileSink(self.quarantine).start(bad, os.path.join(self.folder, "quarantine-state")).awaitTermination()
+        return FileSink(self.quarantine).start(bad, os.path.join(self.folder, "quarantine-state"), None, interval)
+
+    def _run_quarantine(self) -> None:
+        query = self._start_quarantine()
+        if query is not None:
+            query.awaitTermination()
 
     def start(self, interval: str = "1 minute"):
         """Run continuously, taking new files every ``interval``; returns the
-        running query (stop it with ``stop()``; state is kept). Call
-        :meth:`finish` after stopping to close the last windows."""
+        main running query. :meth:`stop` stops it and the quarantine query
+        (state is kept); call :meth:`finish` afterwards to close the last
+        windows."""
         result = self.build(with_event_time(self._reports(), self.watermark_delay))
-        return self._start(
+        main = self._start(
             lambda: self.sink.start(result, os.path.join(self.folder, "state"), self.query_name, interval)
         )
+        side = self._start_quarantine(interval)
+        self._running = [q for q in (main, side) if q is not None]
+        return main
+
+    def stop(self) -> None:
+        """Stop the queries started by :meth:`start`."""
+        for query in getattr(self, "_running", []):
+            query.stop()
+        self._running = []
 
     def run(self) -> None:
         """Take every file landed so far, then stop (state is kept)."""
