@@ -110,8 +110,8 @@ def _prepare(
     if on_malformed == DROP and quarantine is None and staging is None:
         return ParsedReports(lines)
     staged = stage_report_lines(spark, lines, staging or work_folder(spark, "staged-report-lines"))
-    n_bad = staged.malformed().count()
-    if n_bad and on_malformed == FAIL:
+    n_bad = staged.malformed().count() if on_malformed == FAIL else 0
+    if n_bad:
         first = staged.malformed().orderBy("source_file", "landed_at", "line_no").first()
         raise MalformedInputError(
             f"{n_bad} malformed report line(s); first: {first['source_file']} line {first['line_no']}"
