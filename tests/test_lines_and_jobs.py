@@ -74,10 +74,19 @@ def test_fail_mode_writes_nothing(spark):
     assert not os.path.exists(out)
 
 
+def _staged_folders(spark):
+    from tollway.session import checkpoint_root
+
+    root = checkpoint_root(spark).replace("file:", "")
+    return sorted(glob.glob(os.path.join(root, "staged-report-lines-*")))
+
+
 def test_drop_mode_quarantines_and_writes_exact_csv(spark):
     df = lines_df(spark, ["0,1,60,0,4,0,10,5", "0,1,x,0,4,0,10,5", "30,2,61,3,4,0,10,5"])
     out, quarantine = _folder(), _folder()
+    before = _staged_folders(spark)
     jobs.exit_lane_counts_job(spark, df, out, on_malformed="drop", quarantine=quarantine)
+    assert _staged_folders(spark) == before
     text = "".join(open(f).read() for f in sorted(glob.glob(os.path.join(out, "part-*"))))
     assert text == "0,0,4,2\n"
     (bad,) = spark.read.parquet(quarantine).collect()

@@ -12,7 +12,8 @@ fields of every line and writes a Parquet table partitioned by ``status``
 * the query reads only the typed partition, column-pruned.
 
 Output folders are checked up front and never overwritten. The staged table
-lives under the session's checkpoint folder and can be reused by later runs.
+lives under the session's checkpoint folder; a job removes it when it is done
+unless the caller named the folder (``staging=``) to keep it for later runs.
 Drop mode without a quarantine needs neither, so it parses on the fly.
 """
 
@@ -63,10 +64,20 @@ class MalformedInputError(ValueError):
 
 @dataclass(frozen=True)
 class StagedReports:
-    """A staged parse of report lines (see the module docstring)."""
+    """A staged parse of report lines (see the module docstring).
+    ``owned`` marks a folder the job made for itself in this run."""
 
     spark: SparkSession
     path: str
+    owned: bool = False
+
+    def release(self) -> None:
+        """Remove the staged folder if this run made it."""
+        if not self.owned:
+            return
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.path)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
     def rows(self) -> DataFrame:
         return self.spark.read.schema(STAGED_SCHEMA_DDL).parquet(self.path)
@@ -78,10 +89,10 @@ class StagedReports:
         return self.rows().where(F.col("status") == F.lit(MALFORMED)).select(*QUARANTINE_COLUMNS)
 
 
-def stage_report_lines(spark: SparkSession, lines: DataFrame, path: str) -> StagedReports:
+def stage_report_lines(spark: SparkSession, lines: DataFrame, path: str, owned: bool = False) -> StagedReports:
     """Check and parse every line once and write the staged table to ``path``."""
     staged_rows(checked_lines(lines)).write.mode("errorifexists").partitionBy("status").parquet(path)
-    return StagedReports(spark, path)
+    return StagedReports(spark, path, owned)
 
 
 @dataclass(frozen=True)
@@ -94,6 +105,9 @@ class ParsedReports:
     def reports(self) -> DataFrame:
         return well_formed_reports(checked_lines(self.lines)).select(*REPORT_FIELDS)
 
+    def release(self) -> None:
+        """Nothing was staged."""
+
 
 def _prepare(
     spark: SparkSession,
@@ -109,10 +123,12 @@ def _prepare(
     checkpoint_root(spark)
     if on_malformed == DROP and quarantine is None and staging is None:
         return ParsedReports(lines)
-    staged = stage_report_lines(spark, lines, staging or work_folder(spark, "staged-report-lines"))
+    owned = staging is None
+    staged = stage_report_lines(spark, lines, staging or work_folder(spark, "staged-report-lines"), owned)
     n_bad = staged.malformed().count() if on_malformed == FAIL else 0
     if n_bad:
         first = staged.malformed().orderBy("source_file", "landed_at", "line_no").first()
+        staged.release()
         raise MalformedInputError(
             f"{n_bad} malformed report line(s); first: {first['source_file']} line {first['line_no']}"
             f" ({first['reason']}); nothing was written"
@@ -135,6 +151,7 @@ def exit_lane_counts_job(
     staged = _prepare(spark, lines, [output], on_malformed, quarantine, staging)
     result = exit_lane_counts(staged.reports()).select("time", "xway", "lane", "n_reports")
     write_headerless_csv(result, output)
+    staged.release()
     return read_headerless_csv(spark, output, EXIT_LANE_COUNTS_CSV)
 
 
@@ -159,6 +176,7 @@ def speeding_vehicles_job(
         staged.reports(), speed_limit, window_seconds, start_segment, end_segment
     ).select("time", "xway", "n_vehicles", "vids")
     write_headerless_csv(result, output)
+    staged.release()
     return read_headerless_csv(spark, output, SPEEDING_VEHICLES_CSV)
 
 
@@ -187,6 +205,7 @@ def segment_speed_job(
     write_headerless_csv(per_vehicle.select("vid", "xway", "avg_speed"), speeds_output)
     fastest = fastest_per_xway(per_vehicle, HOURLY, []).select("vid", "xway", "avg_speed")
     write_headerless_csv(fastest, fastest_output)
+    staged.release()
     return (
         read_headerless_csv(spark, speeds_output, SEGMENT_SPEEDS_CSV),
         read_headerless_csv(spark, fastest_output, SEGMENT_SPEEDS_CSV),
