@@ -24,7 +24,8 @@ def build_session(app_name: str = "tollway", master: str | None = None, shuffle_
     Adaptive execution re-plans joins and coalesces shuffle partitions from
     runtime sizes, and splits skewed join partitions; the session clock is UTC.
     Streaming state (open windows per vehicle) lives in RocksDB on local disk
-    rather than on the JVM heap, with changelog checkpointing.
+    rather than on the JVM heap, with changelog checkpointing. Checkpointed
+    intermediate results are removed once nothing refers to them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +36,7 @@ def build_session(app_name: str = "tollway", master: str | None = None, shuffle_
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
