@@ -1,15 +1,22 @@
-"""First-by and last-by labels as hash-aggregatable keys.
+"""First-by, last-by and top-1 labels as hash-aggregatable keys.
 
 Several reports carry labels "of the first report" or "of the last report" in a
 window. Arrival order is not stable under parallel reading, so the order is
 always stated on columns: by time then expressway, or by time, vehicle and
-expressway.
+expressway. The fastest vehicle is the highest mean, least vid on a tie.
 
-``min_by``/``max_by`` with a struct ordering is always correct but plans as a
-sort-based aggregate. When every row of a group lies in one window, the
-offset ``time - window_start`` is below the window length, so (offset, xway)
-packs into one long and a plain ``min``/``max`` stays a hash aggregate with
-map-side partial aggregation.
+``min``/``max`` over a struct (or ``min_by`` with a struct ordering) is always
+correct but plans as a sort-based aggregate. Every row of a group lies in one
+window, so ``time - window_start`` is below the window length, and the keys
+pack into numbers a plain ``min``/``max`` can hash-aggregate with map-side
+partial aggregation:
+
+* (time, xway): one long, for windows up to 2^31 s;
+* (time, vid, xway): one long when vid and xway fit its bit fields, else an
+  exact decimal(38,0) for that row; both minima are compared once per group;
+* (highest mean, least vid): one decimal(38,0).
+
+Beyond the stated bounds each falls back to struct ordering.
 """
 
 from __future__ import annotations
