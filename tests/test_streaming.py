@@ -137,3 +137,56 @@ def test_continuous_start_then_finish(spark):
     assert [r[0] for r in out_rows(spark, landing)] == [0]
     job.finish()
     assert out_rows(spark, landing) == [(0, 0, 0, 4, 2), (3600, 3700, 0, 4, 1)]
+
+
+class _StopBeforeQuarantine(jobs.IngestWriter):
+    """Writes a batch's typed rows, then stops before its quarantine rows."""
+
+    def __call__(self, batch, batch_id):
+        from tollway.sources.report_lines import checked_lines, TYPED_COLUMNS
+
+        checked = checked_lines(batch)
+        checked.where("reason IS NULL").select(*TYPED_COLUMNS).write.mode("overwrite").parquet(
+            os.path.join(self.table, f"batch_id={batch_id}")
+        )
+        raise RuntimeError("stopped between the two writes")
+
+
+def test_ingest_restart_after_stop_between_writes(spark):
+    import datetime as dt
+
+    from pyspark.sql.utils import StreamingQueryException
+
+    root = tempfile.mkdtemp(prefix="ingest-test-")
+    landing = os.path.join(root, "landing")
+    os.makedirs(landing)
+    # Made-up landed files: good lines and one malformed line per file.
+    schema = "source_file string, line_no int, line string, landed_at timestamp"
+    for n in range(3):
+        rows = [(f"collector-0001/reports-{n:03d}.csv", i + 1, f"{i},{n},60,0,4,0,10,5", dt.datetime(2026, 3, 2, 5, n))
+                for i in range(4)]
+        rows.append((f"collector-0001/reports-{n:03d}.csv", 5, "bad line", dt.datetime(2026, 3, 2, 5, n)))
+        tmp = os.path.join(root, f"w{n}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(tmp)
+        (part,) = glob.glob(os.path.join(tmp, "*.parquet"))
+        target = os.path.join(landing, f"f{n}.parquet")
+        shutil.move(part, target)
+        os.utime(target, (time.time() - 100 + n, time.time() - 100 + n))
+    table, quarantine, folder = (os.path.join(root, p) for p in ("table", "quarantine", "job"))
+    failing_writer = _StopBeforeQuarantine(table, quarantine)
+    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    query = (
+        lines.writeStream.foreachBatch(failing_writer)
+        .option("checkpointLocation", os.path.join(folder, "state"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        pass
+    jobs.ingest_lines_stream(spark, landing, folder, table, quarantine, 1).awaitTermination()
+    typed = spark.read.parquet(table).drop("batch_id")
+    bad = spark.read.parquet(quarantine).drop("batch_id")
+    assert typed.count() == 12 and typed.distinct().count() == 12
+    assert bad.count() == 3 and sorted(r["reason"] for r in bad.collect()) == ["too_few_fields"] * 3
