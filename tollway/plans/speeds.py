@@ -83,10 +83,11 @@ def xway_hourly_fastest(reports: DataFrame, streaming: bool = False) -> DataFram
     return w.finish(fastest_per_xway(rows, w, [])).select("window_start", "vid", "xway", "avg_speed")
 
 
-def vehicle_xway_changes(reports: DataFrame) -> DataFrame:
+def vehicle_xway_changes(reports: DataFrame, streaming: bool = False) -> DataFrame:
     """Vehicle-hours on more than one expressway, with the first-report and
     last-report labels the speed queries give them."""
-    return xway_changes(valid_reports(reports), _hourly(False)).select(
+    w = _hourly(streaming)
+    return w.finish(xway_changes(valid_reports(reports), w)).select(
         "window_start", "vid", "first_xway", "last_xway", "n_xways", "n_reports"
     )
 

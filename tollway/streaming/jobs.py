@@ -109,6 +109,15 @@ def network_fastest_stream(spark, landing, folder, output, watermark_delay=0, ma
                 state_partitions=state_partitions)
 
 
+def xway_changes_stream(spark, landing, folder, output, watermark_delay=0, max_files_per_trigger=1,
+                        state_partitions: int | None = None) -> StreamingJob:
+    """Vehicle-hours whose reports span more than one xway, with first and
+    last labels, from the typed feed."""
+    return _job(spark, landing, folder, output, lambda r: speeds.vehicle_xway_changes(r, streaming=True),
+                flush_report(), REPORTS, watermark_delay, max_files_per_trigger,
+                state_partitions=state_partitions)
+
+
 def segment_speed_stream(spark, landing, folder, output, segment=speeds.DEFAULT_SEGMENT, fastest=False,
                          watermark_delay=0, max_files_per_trigger=1, state_partitions: int | None = None) -> StreamingJob:
     """Per-vehicle hourly means on one segment, or (``fastest``) the fastest
