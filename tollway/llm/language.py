@@ -23,7 +23,7 @@ SEQUENCE_BYTES = 64
 HIDDEN = 8
 #: Labelled documents to learn from, at most, with one passage of each.
 TRAINING_DOCUMENTS = 4_000
-ROUNDS, BATCH = 200, 256
+ROUNDS, BATCH = 100, 256
 #: Bytes of text that run through the network at a time.
 GROUP_BYTES = 500_000
 
