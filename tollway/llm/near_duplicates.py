@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tollway.llm.batches import add_columns, utf8_bytes
 from tollway.llm.components import connected_components
 from tollway.llm.shingles import as_longs, mix, shingle_set
-from tollway.llm.tables import read_table
+from tollway.llm.tables import read_table, rows_with_ids
 from tollway.session import checkpoint_root, work_folder
 
 SHINGLE_WORDS = 5
@@ -179,12 +179,12 @@ def _plausible(pairs: DataFrame, sides: DataFrame, percent: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full sets are alike enough."""
     pairs = pairs.checkpoint()
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id")
+    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "id").checkpoint()
 
     def make():
         return lambda texts: [[shingle_set(raw, size).view(np.int64) for raw in utf8_bytes(texts)]]
 
-    texts = rows.join(wanted, "id", "left_semi")
+    texts = rows_with_ids(rows, wanted, "id")
     sets = add_columns(texts, "text", make, [T.StructField("shingles", T.ArrayType(T.LongType()))], drop_source=True).checkpoint()
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))

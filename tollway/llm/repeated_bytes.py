@@ -25,8 +25,9 @@ from tollway.llm.tables import read_table
 from tollway.session import ship_package, work_folder
 
 LENGTH = 100
-#: Bytes of the short parts whose least hash files a string: 16 and 8.
-PART = 24
+#: Bytes of the short parts whose least hash files a string: 32 and 8. Shorter
+#: ones make fewer entries, but more of these are common by chance.
+PART = 40
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64)
@@ -40,12 +41,12 @@ def entries(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool)
     part = _BYTES[text]
     size = 1
-    while size < 16:
+    while size < 32:
         if size == 8:
             eight = part
         part = part[:-size] * np.uint64(pow(_BASE, size, 2**64)) + part[size:]
         size *= 2
-    part = mix(part[: len(text) - PART + 1] * np.uint64(pow(_BASE, 8, 2**64)) + eight[16 : len(text) - PART + 17])
+    part = mix(part[: len(text) - PART + 1] * np.uint64(pow(_BASE, 8, 2**64)) + eight[32 : len(text) - PART + 33])
     least, width, whole = part, 1, LENGTH - PART + 1
     while width < whole:
         step = min(width, whole - width)
@@ -187,9 +188,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ordered = different.select("entry", "first.id", "first.start", "piece").repartition("entry").sortWithinPartitions("entry", "id", "start")
     later = pieces.select("id", "start", *same).join(different.select(*same, "first"), same).where(F.struct("id", "start") != F.col("first"))
     stretches = _seen_before(ordered).union(later.select("id", "start", (F.col("start") + F.col("n")).alias("end")))
-    whole = copies.select("id", F.lit(0).cast("bigint").alias("start"), F.lit(2**62).alias("end"))
-    by_id = stretches.union(whole).groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
-    return _cut(marked.select("id", "text").join(by_id, "id", "left"), key)
+    by_id = stretches.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
+
+    # Only texts with common entries move again; the others are all there is.
+    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
+    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.lit(2**62).alias("end")))
+    settled = marked.where("marks is null or copy is not null").select("id", "text", F.when(F.col("copy"), whole).otherwise(none).alias("stretches"))
+    searched = marked.where("marks is not null and copy is null").select("id", "text").join(by_id, "id", "left")
+    return _cut(settled.unionByName(searched), key)
 
 
 def _cut(rows: DataFrame, key: str) -> DataFrame:

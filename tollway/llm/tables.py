@@ -3,8 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: Ids that are sent to all tasks at most: about 50 MB as a hash table.
+BROADCAST_IDS = 2_000_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of the folder."""
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
+
+
+def rows_with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` is in the one column of ``ids``.
+
+    Up to ``BROADCAST_IDS`` ids go to where the rows are, so that the rows'
+    texts stay put; more are joined by a shuffle. ``ids`` is read twice.
+    """
+    few = ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS
+    return rows.join(F.broadcast(ids) if few else ids, key, "left_semi")
