@@ -27,6 +27,8 @@ from tollway.llm.tables import read_table
 TRAINING_PAGES = 1_000
 #: Words that outweigh a tag found e times as often outside as inside.
 WORDS_PER_LOG_ODDS = 60.0
+#: A tag found less often in labelled pages is judged by its name.
+LEAST_SEEN = 5
 #: An element whose tag scores this or less is left out inside the article too.
 FOREIGN = -120.0
 
@@ -91,6 +93,7 @@ def learn_scores(pages: Iterable[str]) -> dict[str, float]:
     return {
         key: WORDS_PER_LOG_ODDS * min(0.0, math.log((inside[key] + 1) / (outside[key] + 1)))
         for key in inside.keys() | outside.keys()
+        if inside[key] + outside[key] >= LEAST_SEEN
     }
 
 
