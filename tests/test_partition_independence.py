@@ -4,7 +4,7 @@ input and the shuffles have, ties in time included."""
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_frames import tables_dir
 from tollway.plans import audit, lanes, speeding, speeds
 from tollway.sources.reports import read_position_reports
 

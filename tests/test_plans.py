@@ -4,7 +4,7 @@ unread columns pruned."""
 
 import pytest
 
-from conftest import tables_dir
+from table_frames import tables_dir
 from tollway.plans import arguments, audit, ingest, lanes, speeding, speeds
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")

@@ -38,7 +38,21 @@ def window_start(time: Column | str, seconds: int | Column) -> Column:
     return t - F.pmod(t, s)
 
 
+#: Latest second that counts for watermarks. Later reports close windows as if
+#: they came at that second, and reports before time 0 as if at 0.
+LAST_EVENT_SECOND = 2**32
+
+
+def limited_second(time: Column) -> Column:
+    """The report second, moved into the range that watermarks cover."""
+    return F.greatest(F.lit(0), F.least(time, F.lit(LAST_EVENT_SECOND)))
+
+
 def event_timestamp(time: Column | str) -> Column:
-    """The report second as a Spark timestamp, for watermarks and ``window``."""
+    """The report second as a Spark timestamp, for watermarks and ``window``.
+
+    Any valid second has one: those out of range are moved to its nearest end,
+    while ``window_start`` stays exact.
+    """
     t = F.col(time) if isinstance(time, str) else time
-    return F.timestamp_seconds(t)
+    return F.timestamp_seconds(limited_second(t))

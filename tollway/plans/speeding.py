@@ -102,66 +102,41 @@ def speeding_vehicles_by_direction(
     )
 
 
-def _segment_bounds(reports: DataFrame) -> tuple[int, int] | None:
-    """Least and greatest segment of any report: a range that holds every
-    valid report's segment, from a scan of the ``seg`` column alone."""
-    row = reports.agg(F.min("seg").alias("lo"), F.max("seg").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return int(row["lo"]), int(row["hi"])
-
-
 def speeding_vehicles_by_args(reports: DataFrame, args: DataFrame) -> DataFrame:
     """The speeding lists for every runnable speeding argument set, in one job.
 
-    Each argument set's stretch is expanded into one row per segment it
-    covers, clipped to the segments present in the data, so matching reports
-    to sets is an equi-join on ``seg`` rather than a range join. Windows then
-    differ per set, so the window start is computed from each set's own length
-    and the set's id joins the group key. Sets with equal arguments give equal
-    rows under their own ids; a set whose start is above its end covers no
-    segment.
+    Sets that differ only in their speed limit share one pass: means are worked
+    out per window length and stretch, and each limit is applied to them after.
+    A stretch meets the segments that occur in the reports, so that matching
+    reports to stretches is an equi-join on ``seg`` however wide the stretch.
+    Sets with equal arguments give equal rows under their own ids; a set whose
+    start is above its end covers no segment.
     """
-    bounds = _segment_bounds(reports)
+    stretch = ["window_seconds", "start_segment", "end_segment"]
     runs = speeding_args(args)
     # The first-report label packs (time offset, xway) into a long when every
     # set's window is short enough (one small aggregate over the set table).
     longest = runs.agg(F.max("window_seconds")).first()[0]
     packed = longest is None or can_pack(longest)
     first = time_xway_key() if packed else F.struct("time", "xway")
-    if bounds is None:
-        lo, hi = 0, -1
-    else:
-        lo, hi = bounds
-    covered = (
-        runs.withColumn("from_seg", F.greatest("start_segment", F.lit(lo)))
-        .withColumn("to_seg", F.least("end_segment", F.lit(hi)))
-        .where(F.col("from_seg") <= F.col("to_seg"))
-        .select(
-            "arg_id",
-            "speed_limit",
-            "window_seconds",
-            F.explode(F.sequence("from_seg", "to_seg")).alias("seg"),
-        )
-    )
-    stretch = valid_reports(reports).where(F.col("dir") == F.lit(EASTBOUND))
-    joined = stretch.join(covered, "seg").withColumn(
-        "window_start", window_start("time", F.col("window_seconds"))
-    )
-    per_vehicle = (
-        joined.groupBy("arg_id", "speed_limit", "window_start", "vid")
+    eastbound = valid_reports(reports).where(F.col("dir") == F.lit(EASTBOUND))
+    segments = eastbound.select("seg").distinct()
+    covered = segments.join(runs.select(*stretch).distinct(), F.col("seg").between(F.col("start_segment"), F.col("end_segment")))
+    joined = eastbound.join(covered, "seg").withColumn("window_start", window_start("time", F.col("window_seconds")))
+    means = (
+        joined.groupBy(*stretch, "window_start", "vid")
         .agg(
             F.sum("speed").alias("speed_sum"),
             F.count(F.lit(1)).alias("n_reports"),
             F.min(first).alias("first"),
         )
         .withColumn("avg_speed", truncated_mean("speed_sum", "n_reports"))
-        .where(F.col("avg_speed") > F.col("speed_limit"))
         .withColumn("xway", key_xway(F.col("first")) if packed else F.col("first.xway"))
         .withColumn("time", key_time(F.col("first")) if packed else F.col("first.time"))
     )
+    speeders = means.join(runs.select("arg_id", "speed_limit", *stretch), stretch).where("avg_speed > speed_limit")
     return (
-        per_vehicle.groupBy("arg_id", "window_start", "xway")
+        speeders.groupBy("arg_id", "window_start", "xway")
         .agg(
             F.min("time").alias("time"),
             F.count(F.lit(1)).alias("n_vehicles"),

@@ -27,12 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ..functions.windows import window_start
+from ..functions.windows import LAST_EVENT_SECOND, window_start
 from ..schema import HOUR_SECONDS, POSITION_REPORT_SCHEMA
 
 # A time beyond every report and the flush report, inside pandas' range.
 HOLD_TIME = "2200-01-01 00:00:00"
 
+# Stands in for the window of the flush report, the only one whose event time is
+# past the last event second; no window starts there.
+NO_WINDOW = -1
+
 COUNT = "count"
 LATE = "late"
 SALTS = 16
@@ -56,30 +60,35 @@ def _count_or_divert(key, batches, state):
     """Per (hour, xway, salt): add on-time reports to the open count, divert
     reports for a closed hour, and emit the count when the hour closes."""
     ws, xway = int(key[0]), int(key[1])
-    end_ms = (ws + HOUR_SECONDS) * 1000
+    # An hour out of the range of watermarks closes with the nearest one in it.
+    last = LAST_EVENT_SECOND - LAST_EVENT_SECOND % HOUR_SECONDS
+    end_ms = (max(0, min(ws, last)) + HOUR_SECONDS) * 1000
+    if ws == NO_WINDOW:
+        return
     watermark = state.getCurrentWatermarkMs()
     if state.hasTimedOut:
         n, first = state.get
         state.remove()
         yield _count_row(ws, xway, int(n), int(first))
         return
-    rows = pd.concat(list(batches), ignore_index=True)
     if watermark >= end_ms:
-        late = rows[_REPORT_COLUMNS].copy()
-        late["kind"] = LATE
-        late["window_start"] = ws
-        late["n_reports"] = pd.Series([pd.NA] * len(late), dtype="Int64")
-        late["first_time"] = pd.Series([pd.NA] * len(late), dtype="Int64")
-        yield late[_OUT_COLUMNS]
+        for rows in batches:
+            late = rows[_REPORT_COLUMNS].copy()
+            late["kind"] = LATE
+            late["window_start"] = ws
+            late["n_reports"] = pd.Series([pd.NA] * len(late), index=late.index, dtype="Int64")
+            late["first_time"] = pd.Series([pd.NA] * len(late), index=late.index, dtype="Int64")
+            yield late[_OUT_COLUMNS]
         if state.exists:
             n, first = state.get
             state.remove()
             yield _count_row(ws, xway, int(n), int(first))
         return
     n, first = state.get if state.exists else (0, None)
-    batch_first = int(rows["time"].min())
-    first = batch_first if first is None else min(int(first), batch_first)
-    state.update((int(n) + len(rows), first))
+    for rows in batches:
+        earliest = int(rows["time"].min())
+        n, first = int(n) + len(rows), earliest if first is None else min(int(first), earliest)
+    state.update((n, first))
     # Fires once the watermark reaches the hour's end.
     state.setTimeoutTimestamp(end_ms - 1)
 
@@ -93,7 +102,9 @@ def hourly_counts_with_late(reports: DataFrame, salts: int = SALTS) -> DataFrame
     ``streaming.sources.with_event_time``)."""
     keyed = reports.select(
         *_REPORT_COLUMNS,
-        window_start("time", HOUR_SECONDS).alias("window_start"),
+        F.when(F.col("event_ts") > F.timestamp_seconds(F.lit(LAST_EVENT_SECOND)), F.lit(NO_WINDOW))
+        .otherwise(window_start("time", HOUR_SECONDS))
+        .alias("window_start"),
         F.pmod(F.xxhash64("vid", "time", "recv_time"), F.lit(int(salts))).alias("salt"),
         F.lit(HOLD_TIME).cast("timestamp").alias("hold_ts", metadata={"spark.watermarkDelayMs": 0}),
     )

@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.windows import LAST_EVENT_SECOND, event_timestamp
 from ..schema import POSITION_REPORT_SCHEMA, REPORT_FIELDS, REPORT_SCHEMA
 from ..sources.report_lines import checked_lines, malformed_lines
 from .sources import ensure_folder, line_file_stream, report_file_stream, with_event_time
 
-# Event time of the flush report: 2^32 seconds, beyond any report time
-# (and below the hold time of ``streaming.late``).
-FLUSH_TIME = 2**32
+# Event time of the flush report: later than the end of any window that holds
+# the last event second (and below the hold time of ``streaming.late``).
+FLUSH_TIME = LAST_EVENT_SECOND + 2**31
 
 REPORTS = "reports"
 LINES = "lines"
@@ -134,7 +135,8 @@ class StreamingJob:
         ensure_folder(self.spark, self.control)
         control = self.spark.readStream.schema(self._schema).parquet(self.control)
         names = [f.name for f in self._schema.fields]
-        return data.select(*names).unionByName(control.select(*names))
+        seen = data.select(*names).withColumn("event_ts", event_timestamp("time"))
+        return seen.unionByName(control.select(*names).withColumn("event_ts", F.timestamp_seconds("time")))
 
     def _start(self, start):
         """Start a query; a new query's state is split into

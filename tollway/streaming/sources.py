@@ -57,10 +57,12 @@ def with_event_time(reports: DataFrame, delay_seconds: int) -> DataFrame:
     less ``delay_seconds``; a window whose end it has passed is closed and
     emitted once, and later reports for it are dropped. Filters written after
     this step are still evaluated before it, so only reports that pass them
-    move the watermark.
+    move the watermark. An ``event_ts`` that ``reports`` already has is kept.
     """
     if delay_seconds < 0:
         raise ValueError("watermark delay must not be negative")
-    return reports.withColumn("event_ts", event_timestamp(F.col("time"))).withWatermark(
+    if "event_ts" not in reports.columns:
+        reports = reports.withColumn("event_ts", event_timestamp(F.col("time")))
+    return reports.withWatermark(
         "event_ts", f"{int(delay_seconds)} seconds"
     )
