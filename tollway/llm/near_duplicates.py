@@ -3,7 +3,8 @@
 Texts with the same set are one class. MinHash bands propose pairs of classes;
 the low bits of the minima, packed into a few numbers, estimate the similarity
 of a pair by counting equal digits, corrected for digits that are equal by
-chance; full sets confirm what is left.
+chance. Parity bits of the sets rule out pairs that differ in too many shingles,
+and full sets confirm what is left.
 """
 
 from __future__ import annotations
@@ -31,6 +32,9 @@ BITS = 4
 #: How far an estimate may be below the similarity asked for, about four times
 #: its standard deviation at 0.8.
 MARGIN = 0.17
+#: Bits of a set's parity sketch: each says whether an odd number of the set's
+#: shingles fall on it. Two sets differ in at least as many shingles as bits.
+PARITY_BITS = 512
 
 _N = BANDS * ROWS
 _A, _B = np.random.default_rng(11).integers(1, 2**32, (2, _N, 1), dtype=np.uint32)
@@ -41,6 +45,7 @@ FIELDS = [
     T.StructField("set_a", T.LongType()),
     T.StructField("set_b", T.LongType()),
     T.StructField("signature", T.ArrayType(T.LongType())),
+    T.StructField("parity", T.ArrayType(T.LongType())),
     T.StructField("bands", T.ArrayType(T.LongType())),
 ]
 
@@ -58,29 +63,37 @@ def packed_digits(least: np.ndarray) -> np.ndarray:
     return (digits.reshape(-1, 64 // BITS) << places).sum(axis=1, dtype=np.uint64)
 
 
+def parity_sketch(hashes: np.ndarray) -> np.ndarray:
+    """The parity of the number of hashes that fall on each bit."""
+    odd = np.bincount((hashes % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def sign(docs: DataFrame, text: str, size: int) -> DataFrame:
-    """``docs`` without their text, with set size, set hashes, digits and bands."""
+    """``docs`` without their text, with set size, set hashes, digits, parity and bands."""
 
     def make():
         def compute(texts: pa.Array) -> list:
             n = len(texts)
             sizes, sums = np.zeros(n, np.int64), np.zeros((2, n), np.uint64)
-            signatures, bands = [], []
+            signatures, parities, bands = [], [], []
             for i, raw in enumerate(utf8_bytes(texts)):
                 hashes = shingle_set(raw, size)
                 sizes[i] = len(hashes)
                 if not len(hashes):
                     signatures.append([])
+                    parities.append([])
                     bands.append([])
                     continue
                 sums[:, i] = hashes.sum(dtype=np.uint64), mix(hashes ^ np.uint64(0x5555)).sum(dtype=np.uint64)
                 least = minima(hashes)
                 signatures.append(packed_digits(least).view(np.int64))
+                parities.append(parity_sketch(hashes))
                 keys = np.arange(1, BANDS + 1, dtype=np.uint64)
                 for row in least.reshape(BANDS, ROWS).T.astype(np.uint64):
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + row)
                 bands.append(keys.view(np.int64))
-            return [pa.array(sizes), as_longs(sums[0]), as_longs(sums[1]), signatures, bands]
+            return [pa.array(sizes), as_longs(sums[0]), as_longs(sums[1]), signatures, parities, bands]
 
         return compute
 
@@ -105,6 +118,20 @@ def estimate(a: Column, b: Column) -> Column:
     return (1 - differ / _N - chance) / (1 - chance)
 
 
+def may_be_alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether two sketches, structs of ``n``, ``signature`` and ``parity``,
+    leave it open that the sets are alike enough.
+
+    Sets of sizes m and n are if they differ in at most
+    (100 - percent) / (100 + percent) * (m + n) shingles.
+    """
+    bits = sum((F.bit_count(a["parity"][i].bitwiseXOR(b["parity"][i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    differ = F.greatest(bits, F.abs(a["n"] - b["n"]))
+    return ((100 + percent) * differ <= (100 - percent) * (a["n"] + b["n"])) & (
+        estimate(a["signature"], b["signature"]) >= percent / 100 - MARGIN
+    )
+
+
 def group_documents(
     docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT
 ) -> DataFrame:
@@ -125,7 +152,8 @@ def group_documents(
 
     same_set = ["set_a", "set_b"]
     usable = signed.where("n_shingles > 0 and id is not null")
-    classes = usable.groupBy(*same_set).agg(F.min("id").alias("c"), F.first("signature").alias("signature"), F.first("bands").alias("bands"))
+    sketch = F.struct(F.col("n_shingles").alias("n"), "signature", "parity")
+    classes = usable.groupBy(*same_set).agg(F.min("id").alias("c"), F.first(sketch).alias("sketch"), F.first("bands").alias("bands"))
     classes = classes.checkpoint()
     found = _links(classes, rows, size, percent)
     components = connected_components(found).withColumnRenamed("id", "c")
@@ -144,8 +172,9 @@ def _links(classes: DataFrame, rows: DataFrame, size: int, percent: int) -> Data
 
     A bucket of classes with a common band first links each with the one that
     shares most bands with others, which is near the centre of a large group of
-    copies. Only pairs that are then still in different components are compared
-    one by one, so that a group of copies isn't expanded into all its pairs.
+    copies. Most of a bucket is then one component. Only its other classes are
+    compared one by one with those of different components, so that a group of
+    copies isn't expanded into all its pairs.
     """
     members = classes.select("c", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
@@ -153,29 +182,27 @@ def _links(classes: DataFrame, rows: DataFrame, size: int, percent: int) -> Data
     weight = members.groupBy("c").agg(F.sum("n").alias("weight"))
     centre = members.join(weight, "c").groupBy("band").agg(F.max_by("c", F.struct("weight", -F.col("c"))).alias("centre"))
     stars = members.join(centre, "band").where("c <> centre").select(F.col("centre").alias("a"), F.col("c").alias("b")).distinct()
-    sides = classes.select("c", "signature")
-    first = _confirmed(_plausible(stars, sides, percent), rows, size, percent).checkpoint()
+    sides = classes.select("c", "sketch")
+    known = stars.join(sides.toDF("a", "sketch_a"), "a").join(sides.toDF("b", "sketch_b"), "b")
+    plausible = known.where(may_be_alike(F.col("sketch_a"), F.col("sketch_b"), percent)).select("a", "b")
+    first = _confirmed(plausible, rows, size, percent).checkpoint()
 
     label = connected_components(first).withColumnRenamed("id", "c")
-    open_members = members.join(label, "c", "left").select("band", "c", F.coalesce("component", "c").alias("part"))
-    open_bands = open_members.groupBy("band").agg(F.min("part").alias("least"), F.max("part").alias("most")).where("least < most")
-    rest = open_members.join(open_bands.select("band"), "band").join(sides, "c")
-    left, right = rest.select("band", *(F.col(n).alias(f"{n}_a") for n in ("c", "part", "signature"))), rest
-    pairs = left.join(
-        right,
-        (left["band"] == right["band"]) & (F.col("c_a") < F.col("c")) & (F.col("part_a") != F.col("part"))
-        & (estimate(F.col("signature_a"), F.col("signature")) >= percent / 100 - MARGIN),
+    parted = members.join(label, "c", "left").select("band", "c", F.coalesce("component", "c").alias("part"))
+    parts = parted.groupBy("band", "part").count().groupBy("band")
+    main = parts.agg(F.max_by("part", F.struct("count", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    rest = parted.join(main.select("band", "main"), "band").join(sides, "c")
+    single = rest.where("part <> main").select("band", *(F.col(n).alias(f"{n}_a") for n in ("c", "part", "sketch")))
+    pairs = single.join(
+        rest,
+        (single["band"] == rest["band"]) & (F.col("part_a") != F.col("part"))
+        & ((F.col("part") == F.col("main")) | (F.col("c_a") < F.col("c")))
+        & may_be_alike(F.col("sketch_a"), F.col("sketch"), percent),
     )
     pairs = pairs.select(F.col("c_a").alias("a"), F.col("c").alias("b")).distinct()
     return first.union(_confirmed(pairs, rows, size, percent))
 
 
-def _plausible(pairs: DataFrame, sides: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose digits say that they may be alike enough."""
-    known = pairs.join(sides.toDF("a", "digits_a"), "a").join(sides.toDF("b", "digits_b"), "b")
-    return known.where(estimate(F.col("digits_a"), F.col("digits_b")) >= percent / 100 - MARGIN).select("a", "b")
-
-
 def _confirmed(pairs: DataFrame, rows: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full sets are alike enough."""
     pairs = pairs.checkpoint()
