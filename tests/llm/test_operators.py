@@ -221,3 +221,12 @@ def test_empty_tables(spark):
     assert repeated_bytes.remove_repeats(docs).count() == 0
     assert private_data.redact(docs).count() == 0
     assert licences.find_licences(docs.withColumnRenamed("kept", "path")).count() == 0
+
+
+def test_parity_sketches_differ_in_no_more_bits_than_the_sets_do():
+    rng = np.random.default_rng(3)
+    pool = np.unique(rng.integers(1, 2**63, 4000, dtype=np.uint64))
+    for size, changed in ((1, 0), (1, 1), (150, 30), (3000, 400)):
+        a, b = pool[:size], pool[changed : size + changed]
+        bits = sum(int(x).bit_count() for x in (near_duplicates.parity_sketch(a) ^ near_duplicates.parity_sketch(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
