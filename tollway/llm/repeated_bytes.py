@@ -21,13 +21,15 @@ from pyspark.sql import types as T
 
 from tollway.llm.batches import add_columns, utf8_bytes
 from tollway.llm.shingles import mix
-from tollway.llm.tables import read_table
+from tollway.llm.tables import are_few, join_some, read_table, rows_with_ids
 from tollway.session import ship_package, work_folder
 
 LENGTH = 100
 #: Bytes of the short parts whose least hash files a string: 32 and 8. Shorter
 #: ones make fewer entries, but more of these are common by chance.
 PART = 40
+#: Pieces of one entry that are compared in one place at most.
+MANY_PIECES = 1000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64)
@@ -74,42 +76,54 @@ def _entry_rows(docs: DataFrame) -> DataFrame:
 
 
 def _pieces(marked: DataFrame) -> DataFrame:
-    """The pieces of the texts under the entries in ``marks``."""
+    """The pieces of the texts under the entries in ``marks``.
+
+    ``marked`` comes sorted by id within each partition. A piece that the
+    partition has had under its entry before repeats it as a whole, so it comes
+    without its bytes.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        had = {}
         for batch in batches:
             for k in range(0, len(batch), 200):
                 part = batch.slice(k, 200)
-                rows = {"entry": [], "start": [], "piece": [], "owner": []}
-                for i, (raw, marks) in enumerate(zip(utf8_bytes(part.column("text")), part.column("marks"), strict=True)):
+                rows, owner = [], []
+                columns = (part.column(n) for n in ("id", "text", "marks"))
+                ids, texts, marks = next(columns).to_pylist(), utf8_bytes(next(columns)), next(columns)
+                for i, (own, raw, wanted) in enumerate(zip(ids, texts, marks, strict=True)):
                     first, found, _ = entries(np.frombuffer(raw, np.uint8))
                     ends = np.append(first[1:], len(raw) - LENGTH + 1) + LENGTH - 1
-                    wanted = np.isin(found.view(np.int64), marks.values.to_numpy())
-                    starts = first[wanted].tolist()
-                    rows["entry"] += found[wanted].view(np.int64).tolist()
-                    rows["start"] += starts
-                    rows["piece"] += [raw[a:b] for a, b in zip(starts, ends[wanted].tolist(), strict=True)]
-                    rows["owner"] += [i] * len(starts)
-                ids = part.column("id").take(pa.array(rows["owner"], pa.int64()))
-                types = {"entry": pa.int64(), "start": pa.int64(), "piece": pa.binary()}
-                yield pa.RecordBatch.from_arrays([ids, *(pa.array(rows[n], t) for n, t in types.items())], ["id", *types])
+                    found = found.view(np.int64)
+                    here = np.isin(found, wanted.values.to_numpy())
+                    for entry, start, end in zip(found[here].tolist(), first[here].tolist(), ends[here].tolist(), strict=True):
+                        piece = raw[start:end]
+                        place = had.setdefault((entry, hashlib.blake2b(piece, digest_size=16).digest()), (own, start))
+                        rows.append((entry, start, end, piece if place == (own, start) else None))
+                        owner.append(i)
+                made = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, types, strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner, pa.int64())), *made], ["id", *names])
 
-    schema = T.StructType([marked.schema["id"], *(T.StructField(n, t) for n, t in (("entry", T.LongType()), ("start", T.LongType()), ("piece", T.BinaryType())))])
-    return marked.select("id", "text", "marks").mapInArrow(run, schema)
+    names, types = ("entry", "start", "end", "piece"), (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    fields = [T.StructField(n, T.BinaryType() if n == "piece" else T.LongType()) for n in names]
+    return marked.select("id", "text", "marks").mapInArrow(run, T.StructType([marked.schema["id"], *fields]))
 
 
 def _seen_before(pieces: DataFrame) -> DataFrame:
-    """Stretches of different pieces whose strings an earlier piece has too.
+    """Stretches of the pieces whose strings an earlier piece has too.
 
-    ``pieces`` come sorted by entry and then by where they first start.
+    ``pieces`` come sorted by entry and then by where they start.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entry, seen = None, set()
+        before, entry, seen = None, None, set()
         for batch in batches:
             owner, starts, ends = [], [], []
-            columns = (batch.column(n).to_pylist() for n in ("entry", "start", "piece"))
-            for i, (own, start, piece) in enumerate(zip(*columns, strict=True)):
+            columns = (batch.column(n).to_pylist() for n in ("entry", "id", "start", "piece"))
+            for i, row in enumerate(zip(*columns, strict=True)):
+                if row == before:
+                    continue  # a row of the table that is there twice
+                before, (own, _, start, piece) = row, row
                 if own != entry:
                     entry, seen = own, set()
                 last = None
@@ -131,6 +145,42 @@ def _seen_before(pieces: DataFrame) -> DataFrame:
     return pieces.mapInArrow(run, T.StructType([pieces.schema["id"], T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
+def _strings(pieces: DataFrame) -> DataFrame:
+    """A 128-bit hash of every string of the pieces, and where it starts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, len(batch), 1000):
+                part = batch.slice(k, 1000)
+                texts, first = part.column("piece").to_pylist(), part.column("start").to_numpy()
+                sizes = np.array([len(t) - LENGTH + 1 for t in texts], np.int64)
+                hashes = [hashlib.blake2b(t[i : i + LENGTH], digest_size=16).digest() for t in texts for i in range(len(t) - LENGTH + 1)]
+                place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                ids = part.column("id").take(pa.array(np.repeat(np.arange(len(part)), sizes)))
+                yield pa.RecordBatch.from_arrays([ids, pa.array(np.repeat(first, sizes) + place), pa.array(hashes, pa.binary())], ["id", "start", "string"])
+
+    return pieces.mapInArrow(run, T.StructType([pieces.schema["id"], T.StructField("start", T.LongType()), T.StructField("string", T.BinaryType())]))
+
+
+def _repeats(pieces: DataFrame, folder: str) -> DataFrame:
+    """``id``, ``start`` and ``end`` of what earlier pieces have too.
+
+    The pieces of an entry are compared in one place. Where one entry has very
+    many, as at the edges of a passage that a third of the documents share,
+    their strings are spread over the cluster by hash instead.
+    """
+    spark = pieces.sparkSession
+    whole = pieces.where("piece is null").select("id", "start", "end")
+    pieces = pieces.where("piece is not null").drop("end")
+    pieces.groupBy("entry").count().where(F.col("count") > MANY_PIECES).select("entry").write.parquet(folder)
+    many = spark.read.parquet(folder)
+    few = pieces.join(many, "entry", "left_anti").repartition("entry").sortWithinPartitions("entry", "id", "start", "piece")
+    strings = _strings(pieces.join(many, "entry", "left_semi"))
+    first = strings.groupBy("string").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = strings.join(first, "string").where(F.struct("id", "start") != F.col("first"))
+    return whole.union(_seen_before(few)).union(later.select("id", "start", (F.col("start") + LENGTH).alias("end")))
+
+
 FIELDS = [
     T.StructField("n_bytes", T.LongType()),
     T.StructField("n_removed", T.LongType()),
@@ -167,35 +217,26 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     known = rows.where("id is not null")
 
-    # Of equal texts, all but the first go whole; they take no part below.
+    # Of equal texts, all but the first go whole.
     texts = known.where(F.octet_length("text") >= LENGTH).select("id", F.xxhash64("text").alias("h"), F.crc32(F.col("text").cast("binary")).alias("c"), F.octet_length("text").alias("n"))
     first = texts.groupBy("h", "c", "n").agg(F.min("id").alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    copies = texts.join(first, ["h", "c", "n"]).where("id <> first").select("id", F.lit(True).alias("copy"))
-    copies.write.parquet(f"{folder}-copies")
-    copies = spark.read.parquet(f"{folder}-copies").distinct()
+    texts.join(first, ["h", "c", "n"]).where("id <> first").select("id").distinct().write.parquet(f"{folder}-copies")
+    copies = spark.read.parquet(f"{folder}-copies")
+    # Searching the copies too finds nothing else, but costs less than moving all texts.
+    searched = known.join(F.broadcast(copies), "id", "left_anti") if are_few(copies) else known
 
-    found = _entry_rows(known)
+    found = _entry_rows(searched)
     common = found.groupBy("entry").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again")
     marks = found.select("entry", "id").join(common.select("entry"), "entry").groupBy("id").agg(F.collect_set("entry").alias("marks"))
-    marked = rows.join(marks.join(copies, "id", "full"), "id", "left")
-    marked.write.parquet(f"{folder}-marked")
-    marked = spark.read.parquet(f"{folder}-marked")
-
-    _pieces(marked.where("marks is not null and copy is null")).write.parquet(f"{folder}-pieces")
-    pieces = spark.read.parquet(f"{folder}-pieces").withColumns({"h": F.xxhash64("piece"), "n": F.octet_length("piece")})
-    same = ["entry", "h", "n"]
-    different = pieces.groupBy(*same).agg(F.min(F.struct("id", "start")).alias("first"), F.first("piece").alias("piece"))
-    ordered = different.select("entry", "first.id", "first.start", "piece").repartition("entry").sortWithinPartitions("entry", "id", "start")
-    later = pieces.select("id", "start", *same).join(different.select(*same, "first"), same).where(F.struct("id", "start") != F.col("first"))
-    stretches = _seen_before(ordered).union(later.select("id", "start", (F.col("start") + F.col("n")).alias("end")))
-    by_id = stretches.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("stretches"))
-
-    # Only texts with common entries move again; the others are all there is.
-    none = F.array().cast("array<struct<start:bigint,end:bigint>>")
-    whole = F.array(F.struct(F.lit(0).cast("bigint").alias("start"), F.lit(2**62).alias("end")))
-    settled = marked.where("marks is null or copy is not null").select("id", "text", F.when(F.col("copy"), whole).otherwise(none).alias("stretches"))
-    searched = marked.where("marks is not null and copy is null").select("id", "text").join(by_id, "id", "left")
-    return _cut(settled.unionByName(searched), key)
+    marks.write.parquet(f"{folder}-marks")
+    marks = spark.read.parquet(f"{folder}-marks")
+    marked = rows_with_ids(searched, marks.select("id"), "id").join(marks, "id").sortWithinPartitions("id")
+    _pieces(marked).write.parquet(f"{folder}-pieces")
+
+    whole = copies.select("id", F.lit(0).cast("bigint").alias("start"), F.lit(2**62).alias("end"))
+    stretches = _repeats(spark.read.parquet(f"{folder}-pieces"), f"{folder}-many").union(whole)
+    stretches.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("stretches")).write.parquet(f"{folder}-stretches")
+    return _cut(join_some(rows, spark.read.parquet(f"{folder}-stretches"), "id"), key)
 
 
 def _cut(rows: DataFrame, key: str) -> DataFrame:
