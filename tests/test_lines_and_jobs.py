@@ -129,14 +129,14 @@ def test_read_landed_files(spark):
     got = sorted((r["source_file"], r["line_no"], r["line"]) for r in lines.collect())
     assert got == [
         ("collector-0001/reports-000.csv", 1, "time,vid,speed,xway,lane,dir,seg,pos"),
-        ("collector-0001/reports-000.csv", 2, "0,1,60,0,4,0,10,5\r"),
+        ("collector-0001/reports-000.csv", 2, "0,1,60,0,4,0,10,5"),
         ("collector-0001/reports-000.csv", 3, ""),
         ("collector-0001/reports-000.csv", 4, "30,2,61,0,4,0,10,5"),
         ("collector-0001/reports-001.csv", 1, "60,3,70,0,4,0,10,5"),
     ]
     validation = {r["source_file"]: r for r in ingest.report_file_validation(lines).collect()}
     assert validation["collector-0001/reports-000.csv"]["has_header"] is True
-    assert validation["collector-0001/reports-000.csv"]["n_valid"] == 1
+    assert validation["collector-0001/reports-000.csv"]["n_valid"] == 2
 
 
 def test_parse_reports_fail_and_drop(spark):

@@ -39,8 +39,25 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
 
     Gives the ``report_lines`` layout: ``source_file`` (path relative to
     ``root``), ``line_no`` (1-based), ``line`` (without its line break) and
-    ``landed_at`` (the file's modification time). Only ``\n`` ends a line, so
-    a carriage return stays part of the line and is judged by the line check.
+    ``landed_at`` (the file's modification time). A line ends at ``\n`` or
+    ``\r\n``.
+    """
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    return number_lines(raw.select(*text_line_columns()), root)
+
+
+def text_line_columns() -> list[F.Column]:
+    """A text file's line and where it was read, from Spark's text source."""
+    return [
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    ]
+
+
+def number_lines(raw: DataFrame, root: str) -> DataFrame:
+    """Lines as read from text files under ``root``, in the ``report_lines`` layout.
 
     Line numbers without sorting any file: a file is read as splits (byte
     ranges), each split's lines arrive in order inside one scan partition,
@@ -49,22 +66,12 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
     splits (one row per split) gives the lines before it; a join on the split
     adds that offset back. A very large file costs no more than a small one.
     """
+    spark = raw.sparkSession
     jvm = spark.sparkContext._jvm
     hadoop_root = jvm.org.apache.hadoop.fs.Path(root)
     fs = hadoop_root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     prefix = fs.makeQualified(hadoop_root).toString().rstrip("/") + "/"
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(root)
-        .select(
-            F.col("value").alias("line"),
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-    )
+    raw = raw.withColumn("row_id", F.monotonically_increasing_id())
     splits = raw.groupBy("path", "block").agg(
         F.count(F.lit(1)).alias("n_lines"), F.min("row_id").alias("first_id")
     )

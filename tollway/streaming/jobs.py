@@ -178,12 +178,14 @@ def late_reports_stream(spark, landing, folder, counts_output, late_output, wate
 
 
 def exit_lane_lines_job(spark, landing, folder, output, quarantine, watermark_delay=0,
-                        max_files_per_trigger=1, state_partitions: int | None = None) -> StreamingJob:
+                        max_files_per_trigger=1, state_partitions: int | None = None,
+                        input_kind: str = LINES) -> StreamingJob:
     """Hourly exit-lane counts from landed report files, appended once per
     closed hour as headerless ``time, xway, lane, n_reports`` CSV under
-    ``window_start=<hour>/``; malformed lines go to ``quarantine``."""
+    ``window_start=<hour>/``; malformed lines go to ``quarantine``. With
+    ``input_kind=CSV_FILES`` the collectors' own CSV files are read."""
     return _job(spark, landing, folder, output, lambda r: lanes.exit_lane_counts(r, streaming=True),
-                flush_report(lane=EXIT_LANE), LINES, watermark_delay, max_files_per_trigger,
+                flush_report(lane=EXIT_LANE), input_kind, watermark_delay, max_files_per_trigger,
                 csv_columns=["time", "xway", "lane", "n_reports"], quarantine=quarantine,
                 state_partitions=state_partitions)
 

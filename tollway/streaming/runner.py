@@ -29,8 +29,8 @@ from pyspark.sql import types as T
 
 from ..functions.windows import LAST_EVENT_SECOND, event_timestamp
 from ..schema import POSITION_REPORT_SCHEMA, REPORT_FIELDS, REPORT_SCHEMA
-from ..sources.report_lines import checked_lines, malformed_lines
-from .sources import ensure_folder, line_file_stream, report_file_stream, with_event_time
+from ..sources.report_lines import checked_lines, malformed_lines, number_lines
+from .sources import csv_file_stream, ensure_folder, line_file_stream, report_file_stream, with_event_time
 
 # Event time of the flush report: later than the end of any window that holds
 # the last event second (and below the hold time of ``streaming.late``).
@@ -38,6 +38,7 @@ FLUSH_TIME = LAST_EVENT_SECOND + 2**31
 
 REPORTS = "reports"
 LINES = "lines"
+CSV_FILES = "csv files"
 
 
 @dataclass
@@ -112,8 +113,8 @@ class StreamingJob:
         # Reports the first windowed aggregate left out as late, over this
         # process's runs of the job.
         self.dropped_late = 0
-        if self.input_kind not in (REPORTS, LINES):
-            raise ValueError(f"input_kind must be {REPORTS!r} or {LINES!r}")
+        if self.input_kind not in (REPORTS, LINES, CSV_FILES):
+            raise ValueError(f"input_kind must be {REPORTS!r}, {LINES!r} or {CSV_FILES!r}")
         if self.watermark_delay < 0:
             raise ValueError("watermark delay must not be negative")
 
@@ -129,7 +130,8 @@ class StreamingJob:
         if self.input_kind == REPORTS:
             data = report_file_stream(self.spark, self.landing, self.max_files_per_trigger)
         else:
-            lines = line_file_stream(self.spark, self.landing, self.max_files_per_trigger)
+            read = line_file_stream if self.input_kind == LINES else csv_file_stream
+            lines = read(self.spark, self.landing, self.max_files_per_trigger)
             checked = checked_lines(lines)
             data = checked.where(F.col("reason").isNull()).select(*REPORT_FIELDS)
         ensure_folder(self.spark, self.control)
@@ -162,12 +164,22 @@ class StreamingJob:
                 self.dropped_late += int(getattr(operators[0], "numRowsDroppedByWatermark", 0) or 0)
 
     def _start_quarantine(self, interval: str | None = None):
-        if self.quarantine is None or self.input_kind != LINES:
+        if self.quarantine is None or self.input_kind == REPORTS:
             return None
+        state = os.path.join(self.folder, "quarantine-state")
+        if self.input_kind == CSV_FILES:
+            lines = csv_file_stream(self.spark, self.landing, max_files_per_trigger=None)
+            return BatchSink(self._write_malformed).start(lines, state, None, interval)
         # Stateless: take every landed file in one micro-batch.
         lines = line_file_stream(self.spark, self.landing, max_files_per_trigger=None)
         bad = malformed_lines(checked_lines(lines))
-        return FileSink(self.quarantine).start(bad, os.path.join(self.folder, "quarantine-state"), None, interval)
+        return FileSink(self.quarantine).start(bad, state, None, interval)
+
+    def _write_malformed(self, lines: DataFrame, batch_id: int) -> None:
+        """Number the lines of whole files and keep the malformed ones; a
+        repeated batch replaces its own output."""
+        bad = malformed_lines(checked_lines(number_lines(lines, self.landing)))
+        bad.write.mode("overwrite").parquet(os.path.join(self.quarantine, f"batch_id={batch_id}"))
 
     def _run_quarantine(self) -> None:
         query = self._start_quarantine()

@@ -5,11 +5,12 @@ files in modification-time order, at most ``max_files_per_trigger`` per
 micro-batch, and its checkpoint remembers which files were taken, so a
 restarted job never reads a file twice.
 
-Two layouts are read:
+Three layouts are read:
 
 * typed reports (the position-report columns), as Parquet files;
 * raw report lines (``source_file, line_no, line, landed_at``), one Parquet
-  file per landed collector file.
+  file per landed collector file;
+* the collectors' CSV files themselves.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.windows import event_timestamp
 from ..schema import POSITION_REPORT_SCHEMA, REPORT_LINE_SCHEMA
+from ..sources.report_lines import text_line_columns
 
 
 def ensure_folder(spark: SparkSession, path: str) -> None:
@@ -50,6 +52,16 @@ def line_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: i
     return _file_stream(spark, landing, REPORT_LINE_SCHEMA, max_files_per_trigger)
 
 
+def csv_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """Lines of the CSV files landing in ``landing`` or its subfolders, each with
+    its place but not its number (see ``number_lines``)."""
+    ensure_folder(spark, landing)
+    reader = spark.readStream.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.text(landing).select(*text_line_columns())
+
+
 def with_event_time(reports: DataFrame, delay_seconds: int) -> DataFrame:
     """Add the ``event_ts`` timestamp and declare the event-time watermark.
 
