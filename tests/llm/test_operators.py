@@ -146,6 +146,18 @@ def test_main_text_of_short_and_odd_pages(spark):
     assert {r.page_id: r.text for r in main_text.extract(pages).collect()} == {1: "Fish & chips\n\ntoo", 2: "", 3: "", 4: "<p", 5: "plain"}
 
 
+def test_links_lists_and_tables_belong_to_the_main_text():
+    menu = "<nav><ul><li><a>Home</a></li><li><a>News</a></li></ul></nav>"
+    scores = main_text.learn_scores([f"{menu}<article><p>{w} word</p></article><footer>{w} <a>x</a></footer>" for w in "abcdefghijkl"])
+    parts = ["Fish is <a>good</a> food.", "<ul><li>Salt</li><li><a>Pepper</a></li></ul>", "<table><tr><td>One</td><td>Two</td></tr></table>", "<aside>Buy now</aside>", "<a>More</a>"]
+    page = f"{menu}<article>{''.join(f'<p>{part}</p>' for part in parts)}</article><footer>many more words than any part</footer>"
+    want = ["Fish is good food.", "Salt", "Pepper", "One", "Two", "More"]
+    assert main_text.main_text(page, scores).split("\n\n") == want
+    assert main_text.main_text(f"<form>{page}</form>small print", scores).split("\n\n") == want
+    plain = "<div><a>Home page</a> <a>All news</a></div><div><p>Fish is <a>good</a> food.</p></div>"
+    assert main_text.main_text(plain, scores) == "Fish is good food."
+
+
 def test_repeated_bytes_by_brute_force(spark):
     parts = _sentences(8, 5)
     texts = [*ODD, parts[0], parts[1] + parts[0], "tail" + parts[1][40:] + parts[2], parts[0], "ab " * 90, parts[3] + parts[3]]

@@ -1,9 +1,11 @@
 """Extracting the main text of web pages.
 
-A page is a sequence of words and tags. Words score one, or nothing right after
-a tag that opens something else than an article; tags score nothing or less, and the contiguous run with the highest total, found in one pass, is the
+A page is a sequence of words and tags. Elements such as menus and forms are
+passed over. Other words score one, or nothing in a link; tags score nothing or
+less, and the contiguous run with the highest total, found in one pass, is the
 article. A tag's score comes from pages whose markup says where the article is:
-the more a tag is found outside of articles only, the lower it scores.
+the more a tag is found outside of articles only, the lower it scores. Tags that
+any article may have, such as links and lists, never count against it.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -31,6 +33,9 @@ WORDS_PER_LOG_ODDS = 60.0
 LEAST_SEEN = 5
 #: An element whose tag scores this or less is left out inside the article too.
 FOREIGN = -120.0
+#: The least score of a tag that may hold an article or anything else, and of
+#: each end of an element that is left out.
+LEAST_BOX = -20.0
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -45,6 +50,14 @@ _LABEL = re.compile(r"<(article|main)\b", re.I)
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
+#: Elements that articles are written with, wherever else they are found.
+WRITING = INLINE | frozenset(
+    "blockquote caption col colgroup dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary table tbody td tfoot th thead tr ul".split()
+)
+#: Elements that hold articles, parts of them or anything else.
+BOXES = frozenset("article body center div html main section".split())
+#: Elements of which a form has one only if it spans the page.
+PAGE_PARTS = frozenset("article footer h1 header main nav".split())
 #: Elements that hold no article text, for tags that labelled pages don't show.
 OUTSIDE = frozenset("aside dialog footer form head header menu nav".split())
 _OUTSIDE_KIND = re.compile(r"ad|ads|advert\w*|banner|breadcrumb\w*|comments?|cookie\w*|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share\w*|sidebar|social|sponsor\w*", re.I)
@@ -98,54 +111,93 @@ def learn_scores(pages: Iterable[str]) -> dict[str, float]:
 
 
 def score(tag: Tag, scores: dict[str, float]) -> float:
-    """A tag's learned score; one not seen before is judged by its name."""
-    if (known := scores.get(tag.key)) is not None:
-        return known
+    """A tag's learned score; one not seen before is judged by its name.
+
+    Only names and kinds that say so make an element foreign, if it is one that
+    articles have as well.
+    """
     kind = tag.key.partition(".")[2]
-    return 2 * FOREIGN if tag.name in OUTSIDE or _OUTSIDE_KIND.fullmatch(kind) else 0.0
+    outside = tag.name in OUTSIDE or (tag.name not in ("html", "body") and _OUTSIDE_KIND.fullmatch(kind))
+    if not outside and tag.name in WRITING:
+        return 0.0
+    known = scores.get(tag.key, 2 * FOREIGN if outside else 0.0)
+    return max(known, LEAST_BOX) if not outside and tag.name in BOXES else known
 
 
-def best_run(tags: list[Tag], scores: dict[str, float]) -> tuple[int, int]:
+def foreign_elements(tags: list[Tag], scores: dict[str, float]) -> dict[int, int]:
+    """The outermost elements without article text, from opening to closing tag."""
+    opened, ends = defaultdict(list), {}
+    for i, tag in enumerate(tags):
+        if not tag.closes:
+            opened[tag.name].append(i)
+        elif opened[tag.name]:
+            first = opened[tag.name].pop()
+            spans_page = tag.name == "form" and any(t.name in PAGE_PARTS for t in tags[first:i])
+            if not spans_page and score(tags[first], scores) <= FOREIGN:
+                ends[first] = i
+    outermost, last = {}, -1
+    for first in sorted(ends):
+        if first > last:
+            last = outermost[first] = ends[first]
+    return outermost
+
+
+def best_run(tags: list[Tag], scores: dict[str, float], foreign: dict[int, int], links: bool = False) -> tuple[int, int]:
     """The run [first, end) of tags whose words and scores add up to the most.
 
-    Of equal runs the first wins; without words the run is empty.
+    Words in links count only with ``links``. Of equal runs the first wins;
+    without words the run is empty. Links, lists and other writing next to the
+    run belong to it, up to the next box.
     """
     best, first, end = 0.0, 0, 0
-    total, start = 0.0, 0
-    for i, tag in enumerate(tags):
-        own = score(tag, scores)
+    total, start, i, in_link = 0.0, 0, 0, False
+    while i < len(tags):
+        own = 2 * LEAST_BOX if i in foreign else score(tags[i], scores)
+        i = foreign.get(i, i)
+        tag = tags[i]
         total += own
         if total <= 0:
             total, start = 0.0, i
-        if tag.closes or own > FOREIGN:
+        if tag.name and (tag.name == "a" or tag.name not in INLINE):
+            in_link = tag.name == "a" and not tag.closes
+        if links or not in_link:
             total += tag.n_words
+        i += 1
         if total > best:
-            best, first, end = total, start, i + 1
+            best, first, end = total, start, i
+    if not best:
+        return 0, 0
+    opening = {last: i for i, last in foreign.items()}
+    while first > 0 and (first in opening or not tags[first].name or tags[first].name in WRITING):
+        first = opening.get(first, first) - 1
+    while end < len(tags) and (end in foreign or not tags[end].name or tags[end].name in WRITING):
+        end = foreign.get(end, end) + 1
     return first, end
 
 
 def main_text(page: str, scores: dict[str, float]) -> str:
-    """The text of the best run: its blocks, joined by an empty line."""
+    """The text of the best run: its blocks, joined by an empty line.
+
+    Links alone are the text of a page that has nothing else, and so is what
+    foreign elements hold.
+    """
     tags = list(parse(page))
-    first, end = best_run(tags, scores)
-    blocks, parts, foreign, depth = [], [], "", 0
-    for i in range(first, end):
+    foreign = foreign_elements(tags, scores)
+    for foreign, links in ((foreign, False), (foreign, True), ({}, True)):
+        first, end = best_run(tags, scores, foreign, links)
+        if end:
+            break
+    blocks, parts, i = [], [], first
+    while i < end:
+        i = foreign.get(i, i) if i > first else i
         tag = tags[i]
-        if foreign:
-            depth += (tag.name == foreign) * (-1 if tag.closes else 1)
-            if depth:
-                continue
-            foreign = ""
-        elif i > first and tag.name and not tag.closes and score(tag, scores) <= FOREIGN:
-            if any(t.closes and t.name == tag.name for t in tags[i + 1 : end]):
-                foreign, depth = tag.name, 1
-                continue
         if tag.name and tag.name not in INLINE:
             blocks.append("".join(parts))
             parts = []
         elif tag.name == "br":
             parts.append(" ")
         parts.append(tag.text)
+        i += 1
     blocks.append("".join(parts))
     return "\n\n".join(text for block in blocks if (text := " ".join(html.unescape(block).split())))
 
