@@ -4,6 +4,7 @@ import array
 import hashlib
 import random
 import re
+import textwrap
 import zipfile
 
 import numpy as np
@@ -224,6 +225,22 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     }
 
 
+def test_licences_of_untitled_texts_wrapped_headers_and_tags(spark):
+    texts = dict(licences.notices())
+    header = textwrap.wrap(licences._GNU_HEADER.format("General Public License", "3"), 60)
+    files = [
+        *((f"{name}/LICENSE", text) for name, text in texts.items()),
+        ("MIT/src/x.py", "code"),
+        ("wrapped.py", "#!/bin/python\n# Tools.\n#\n" + "\n".join(f"# {line}" for line in header) + "\n\nimport x"),
+        ("starred.c", "/*\n" + "\n".join(f" * {line}".rstrip() for line in texts["BSD-3-Clause"].splitlines()) + "\n */\nint x;"),
+        ("tag.c", "// SPDX-License-Identifier: MIT\nint x;"), ("other.c", "/* SPDX-License-Identifier: Zlib */"), ("two.c", "# SPDX-License-Identifier: (MIT OR GPL-2.0-only)"),
+    ]
+    got = {r.path: r.licence for r in licences.find_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert got == {f"{name}/LICENSE": name for name in texts} | {
+        "MIT/src/x.py": "MIT", "wrapped.py": "GPL-3.0", "starred.c": "BSD-3-Clause", "tag.c": "MIT", "other.c": "Zlib", "two.c": "MIT OR GPL-2.0",
+    }
+
+
 def test_empty_tables(spark):
     docs = _docs(spark, ["x"]).where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
