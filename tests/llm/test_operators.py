@@ -6,6 +6,7 @@ import random
 import re
 import textwrap
 import zipfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -201,6 +202,14 @@ def test_languages_of_held_out_texts(spark):
     assert language.predict(docs, [], None).where("lang_pred <> 'und'").count() == 0
 
 
+def test_every_language_is_learned_from_distinct_texts(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_DOCUMENTS", 40)
+    monkeypatch.setattr(language, "LEAST_SHARE", 10)
+    rows = [(f"common words {i}", "en") for i in range(2_000)] + [("one copied text", "de")] * 3_000 + [(f"rara {i}", "la") for i in range(3)]
+    picked = language.sample(spark.createDataFrame(rows, "text string, lang string"), "text", "lang")
+    assert Counter(row.l for row in picked) == {"en": 13, "de": 1, "la": 3}
+
+
 def test_private_data_offsets_and_redaction(spark):
     # Made up for this test: no real person, card or host.
     text = "é a.b@mail.example.com, 4111 1111 1111 1111; 4111 1111 1111 1112 300.1.1.1 10.0.0.1 +1 (555) 010-0000."

@@ -7,10 +7,11 @@ decides. Texts are read whole, cut into sequences that run side by side.
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,8 +22,10 @@ from tollway.llm.tables import read_table
 UNKNOWN = "und"
 SEQUENCE_BYTES = 64
 HIDDEN = 8
-#: Labelled documents to learn from, at most, with one passage of each.
+#: Labelled texts to learn from, shared out evenly among the languages, with one
+#: passage of each; and the least share of a language.
 TRAINING_DOCUMENTS = 4_000
+LEAST_SHARE = 50
 ROUNDS, BATCH = 100, 256
 #: Bytes of text that run through the network at a time.
 GROUP_BYTES = 500_000
@@ -38,13 +41,34 @@ def sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.ascontiguousarray(np.frombuffer(padded, np.uint8).reshape(-1, SEQUENCE_BYTES).T), counts
 
 
-def learn(labelled: DataFrame, text: str, lang: str) -> tuple[list[str], gru.Weights | None]:
-    """Languages and weights from at most ``TRAINING_DOCUMENTS`` rows, taken by
-    a hash of their text; of each, a passage from a place that the hash gives."""
-    picked = F.abs(F.xxhash64(text))
+def sample(labelled: DataFrame, text: str, lang: str) -> list[Row]:
+    """One row ``l, h, p`` for each text that is learned from: its language, its
+    hash and a passage from a place that the hash gives.
+
+    Every language has its share of the rows, or all of its distinct texts.
+    """
+    picked = F.xxhash64(text).bitwiseAND(F.lit(2**63 - 1))
     passage = F.substring(F.col(text), (F.pmod(picked, F.greatest(F.length(text) - SEQUENCE_BYTES, F.lit(1))) + 1).cast("int"), SEQUENCE_BYTES)
     usable = labelled.where(F.col(lang).isNotNull() & (F.length(text) > 0))
-    rows = usable.select(picked.alias("h"), passage.alias("p"), F.col(lang).alias("l")).orderBy("h", "l").limit(TRAINING_DOCUMENTS).collect()
+    counts = usable.groupBy(F.col(lang).alias("l")).agg(F.approx_count_distinct(picked).alias("n")).collect()
+    if not counts:
+        return []
+    share = max(LEAST_SHARE, TRAINING_DOCUMENTS // len(counts))
+    # Hashes are spread evenly: below its limit, a language has about twice its share of texts.
+    limits = [(row.l, int(min(1.0, 2 * share / max(1, row.n)) * (2**63 - 1024)) if row.n > 2 * share else 2**63 - 1) for row in counts]
+    limits = labelled.sparkSession.createDataFrame(limits, "l string, most long")
+    rows = usable.select(F.col(lang).alias("l"), picked.alias("h"), passage.alias("p")).join(F.broadcast(limits), "l").where("h <= most")
+    kept, found = Counter(), []
+    for row in sorted(rows.groupBy("l", "h").agg(F.min("p").alias("p")).collect(), key=lambda row: (row.h, row.l)):
+        kept[row.l] += 1
+        if kept[row.l] <= share:
+            found.append(row)
+    return found
+
+
+def learn(labelled: DataFrame, text: str, lang: str) -> tuple[list[str], gru.Weights | None]:
+    """The languages of all labelled texts, and weights from a sample of each."""
+    rows = sample(labelled, text, lang)
     if not rows:
         return [], None
     langs = sorted({row.l for row in rows})
