@@ -220,6 +220,20 @@ def test_private_data_offsets_and_redaction(spark):
     assert clean == {0: "é [EMAIL], [CARD]; 4111 1111 1111 1112 300.1.1.1 [IP] [PHONE].", 1: None}
 
 
+def test_secrets_and_numbers_without_a_word_that_names_them(spark):
+    # Made up for this test: no real key or number.
+    rng = random.Random(11)
+    key = lambda n: "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789", k=n - 1)) + "7"
+    named = [f"the token {key(24)} and password {key(12)}" for _ in range(60)]
+    plain = [f"see chapter-{i} or 2026-03-{i % 28 + 1:02}T10" for i in range(10, 99)]
+    short = key(12)
+    last = f"AKIA{'X7' * 8} 219-09-9999 01 23 45 67 89 {short}"
+    texts = [last, *named, *plain]
+    got = {r.doc_id: r.added for r in private_data.find_private_data(_docs(spark, texts)).collect()}
+    assert {s.value for s in got[0]} == {"AKIA" + "X7" * 8, "219-09-9999", "01 23 45 67 89", short}
+    assert not any(got[i] for i in range(len(named) + 1, len(texts)))
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),
