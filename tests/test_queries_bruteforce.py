@@ -7,7 +7,7 @@ from collections import defaultdict
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tollway.plans import audit, lanes, speeding, speeds
+from tollway.plans import audit, congestion, lanes, speeding, speeds, trips
 
 SCHEMA = "time bigint, vid bigint, speed int, xway int, lane int, dir int, seg int, pos int, recv_time bigint"
 
@@ -101,6 +101,38 @@ def check(spark, rows):
     got = sorted(no_null(r) for r in audit.late_report_audit(df).collect())
     assert got == sorted(no_null(t) for t in want)
 
+    # Reports and hours lost to lateness under several delays.
+    slack = [(max(q[0] for q in good if q[8] < r[8]) - ws(r[0]) - 3600, ws(r[0])) for r in good if any(q[8] < r[8] for q in good)]
+    want = [(d, sum(s >= d for s, _ in slack), len({h for s, h in slack if s >= d}), len(good)) for d in (0, 100, 4000)]
+    assert sorted(map(tuple, audit.watermark_delay_choice(df, (4000, 0, 100)).collect())) == want
+
+    # Trips with a gap of 200 s, for blocks of time shorter and longer than that.
+    want = []
+    for v in {r[1] for r in good}:
+        own = sorted((r[0], r[3], r[6], r[2]) for r in good if r[1] == v)
+        parts = [[own[0]]]
+        for r in own[1:]:
+            parts.append([r]) if r[0] - parts[-1][-1][0] > 200 else parts[-1].append(r)
+        want += [(v, *p[0][:3], *p[-1][:3], len(p), trunc(sum(r[3] for r in p), len(p))) for p in parts]
+    for block in (90, 7000):
+        assert sorted(map(tuple, trips.vehicle_trips(df, 200, block).collect())) == sorted(want)
+
+    # Runs of neighbouring slow segments: limit 60, 900 s windows.
+    per = defaultdict(list)
+    for r in good:
+        per[(ws(r[0], 900), r[3], r[5], r[6])].append(r[2])
+    slow = {k for k, g in per.items() if trunc(sum(g), len(g)) < 60}
+    want = []
+    for w, x, d, s in slow:
+        if (w, x, d, s - 1) not in slow:
+            end = s
+            while (w, x, d, end + 1) in slow:
+                end += 1
+            g = [v for k in range(s, end + 1) for v in per[(w, x, d, k)]]
+            want.append((w, x, d, s, end, len(g), trunc(sum(g), len(g))))
+    assert sorted(map(tuple, congestion.slow_stretches(df, 900, 60).collect())) == sorted(want)
+
+
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture, HealthCheck.too_slow])
 @given(reports)
 def test_queries_match_rules(spark, rows):
