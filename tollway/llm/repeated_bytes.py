@@ -4,8 +4,12 @@ A byte goes if it lies in a string of ``LENGTH`` bytes that also starts earlier:
 in a document with a smaller id, or before in the same one. Each such string
 is filed under the least hash of its short parts, so that equal strings meet
 while neighbouring ones mostly share an entry and travel as one piece. Only
-pieces whose entry occurs again are cut out of the texts and compared, as
-bytes and in the order in which they start.
+pieces whose entry occurs again are cut out of the texts.
+
+Of equal pieces, all but the first repeat it as a whole. Where an entry has
+several different pieces, as at the edges of a passage that many documents
+share, their strings are filed again by longer parts, and in the end by all their
+bytes, so that no entry's pieces have to meet in one place.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tollway.llm.batches import add_columns, utf8_bytes
 from tollway.llm.shingles import mix
@@ -25,31 +30,40 @@ from tollway.llm.tables import are_few, join_some, read_table, rows_with_ids
 from tollway.session import ship_package, work_folder
 
 LENGTH = 100
-#: Bytes of the short parts whose least hash files a string: 32 and 8. Shorter
-#: ones make fewer entries, but more of these are common by chance.
-PART = 40
-#: Pieces of one entry that are compared in one place at most.
-MANY_PIECES = 1000
+#: Bytes of the parts whose least hash files a string, one filing after another.
+#: Shorter ones make fewer entries, but more of these are common by chance.
+PARTS = (40, 88, LENGTH)
+#: Pieces that a task remembers, so as to send their bytes once.
+KNOWN_PIECES = 200_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(13).integers(1, 2**63, 256, dtype=np.uint64)
 
 
-def entries(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def part_hashes(text: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes that start at each place."""
+    run, size, total, done = _BYTES[text], 1, np.zeros(len(text) + 1, np.uint64), 0
+    while True:
+        if length & size:
+            ends = run[done:]
+            total = total[: len(ends)] * np.uint64(pow(_BASE, size, 2**64)) + ends
+            done += size
+        if done == length:
+            return mix(total)
+        run = run[:-size] * np.uint64(pow(_BASE, size, 2**64)) + run[size:]
+        size *= 2
+
+
+def entries(text: np.ndarray, length: int = PARTS[0]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts with one entry: first starts, entries, and whether
     an entry's part occurs again within its run. The last run ends with the
-    last string."""
+    last string. By parts of ``LENGTH`` bytes, every string is a run."""
     if len(text) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool)
-    part = _BYTES[text]
-    size = 1
-    while size < 32:
-        if size == 8:
-            eight = part
-        part = part[:-size] * np.uint64(pow(_BASE, size, 2**64)) + part[size:]
-        size *= 2
-    part = mix(part[: len(text) - PART + 1] * np.uint64(pow(_BASE, 8, 2**64)) + eight[32 : len(text) - PART + 33])
-    least, width, whole = part, 1, LENGTH - PART + 1
+    part = part_hashes(text, length)
+    if length == LENGTH:
+        return np.arange(len(part)), part, np.zeros(len(part), bool)
+    least, width, whole = part, 1, LENGTH - length + 1
     while width < whole:
         step = min(width, whole - width)
         least = np.minimum(least[:-step], least[step:])
@@ -75,110 +89,71 @@ def _entry_rows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, T.StructType([T.StructField("entry", T.LongType()), docs.schema["id"], T.StructField("again", T.BooleanType())]))
 
 
-def _pieces(marked: DataFrame) -> DataFrame:
-    """The pieces of the texts under the entries in ``marks``.
+def _pieces(texts: DataFrame, length: int) -> DataFrame:
+    """The runs of strings in ``text``, filed by parts of ``length`` bytes.
 
-    ``marked`` comes sorted by id within each partition. A piece that the
-    partition has had under its entry before repeats it as a whole, so it comes
-    without its bytes.
+    A text begins at ``at`` in its document. With a column ``marks``, only runs
+    with one of these entries are cut out. ``texts`` come sorted by where they
+    begin within each partition. A piece that the partition has just had under
+    its entry comes without its bytes.
     """
+    marked = "marks" in texts.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        had = {}
+        had = set()
         for batch in batches:
             for k in range(0, len(batch), 200):
                 part = batch.slice(k, 200)
                 rows, owner = [], []
-                columns = (part.column(n) for n in ("id", "text", "marks"))
-                ids, texts, marks = next(columns).to_pylist(), utf8_bytes(next(columns)), next(columns)
-                for i, (own, raw, wanted) in enumerate(zip(ids, texts, marks, strict=True)):
-                    first, found, _ = entries(np.frombuffer(raw, np.uint8))
+                raws, begins = utf8_bytes(part.column("text")), part.column("at").to_pylist()
+                for i, (raw, at) in enumerate(zip(raws, begins, strict=True)):
+                    first, found, again = entries(np.frombuffer(raw, np.uint8), length)
                     ends = np.append(first[1:], len(raw) - LENGTH + 1) + LENGTH - 1
                     found = found.view(np.int64)
-                    here = np.isin(found, wanted.values.to_numpy())
-                    for entry, start, end in zip(found[here].tolist(), first[here].tolist(), ends[here].tolist(), strict=True):
+                    here = np.isin(found, part.column("marks")[i].values.to_numpy()) if marked else slice(None)
+                    for entry, start, end, twice in zip(found[here].tolist(), first[here].tolist(), ends[here].tolist(), again[here].tolist(), strict=True):
                         piece = raw[start:end]
-                        place = had.setdefault((entry, hashlib.blake2b(piece, digest_size=16).digest()), (own, start))
-                        rows.append((entry, start, end, piece if place == (own, start) else None))
+                        digest = hashlib.blake2b(piece, digest_size=16).digest()
+                        rows.append((entry, digest, at + start, at + end, twice, None if digest in had else piece))
                         owner.append(i)
-                made = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 4, types, strict=True)]
+                        had.add(digest)
+                    if len(had) > KNOWN_PIECES:
+                        had.clear()
+                made = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(types), types, strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(owner, pa.int64())), *made], ["id", *names])
 
-    names, types = ("entry", "start", "end", "piece"), (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-    fields = [T.StructField(n, T.BinaryType() if n == "piece" else T.LongType()) for n in names]
-    return marked.select("id", "text", "marks").mapInArrow(run, T.StructType([marked.schema["id"], *fields]))
-
-
-def _seen_before(pieces: DataFrame) -> DataFrame:
-    """Stretches of the pieces whose strings an earlier piece has too.
-
-    ``pieces`` come sorted by entry and then by where they start.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, entry, seen = None, None, set()
-        for batch in batches:
-            owner, starts, ends = [], [], []
-            columns = (batch.column(n).to_pylist() for n in ("entry", "id", "start", "piece"))
-            for i, row in enumerate(zip(*columns, strict=True)):
-                if row == before:
-                    continue  # a row of the table that is there twice
-                before, (own, _, start, piece) = row, row
-                if own != entry:
-                    entry, seen = own, set()
-                last = None
-                for k in range(len(piece) - LENGTH + 1):
-                    string = piece[k : k + LENGTH]
-                    if string not in seen:
-                        seen.add(string)
-                    elif last == start + k - 1:
-                        last = start + k
-                        ends[-1] = last + LENGTH
-                    else:
-                        last = start + k
-                        owner.append(i)
-                        starts.append(last)
-                        ends.append(last + LENGTH)
-            ids = batch.column("id").take(pa.array(owner, pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(starts, pa.int64()), pa.array(ends, pa.int64())], ["id", "start", "end"])
-
-    return pieces.mapInArrow(run, T.StructType([pieces.schema["id"], T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
+    names = ("entry", "digest", "start", "end", "again", "text")
+    types = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+    fields = [T.StructField(n, from_arrow_type(t)) for n, t in zip(names, types, strict=True)]
+    columns = ["id", "text", "at", *(["marks"] if marked else [])]
+    return texts.select(*columns).mapInArrow(run, T.StructType([texts.schema["id"], *fields]))
 
 
-def _strings(pieces: DataFrame) -> DataFrame:
-    """A 128-bit hash of every string of the pieces, and where it starts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, len(batch), 1000):
-                part = batch.slice(k, 1000)
-                texts, first = part.column("piece").to_pylist(), part.column("start").to_numpy()
-                sizes = np.array([len(t) - LENGTH + 1 for t in texts], np.int64)
-                hashes = [hashlib.blake2b(t[i : i + LENGTH], digest_size=16).digest() for t in texts for i in range(len(t) - LENGTH + 1)]
-                place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-                ids = part.column("id").take(pa.array(np.repeat(np.arange(len(part)), sizes)))
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.repeat(first, sizes) + place), pa.array(hashes, pa.binary())], ["id", "start", "string"])
-
-    return pieces.mapInArrow(run, T.StructType([pieces.schema["id"], T.StructField("start", T.LongType()), T.StructField("string", T.BinaryType())]))
-
-
-def _repeats(pieces: DataFrame, folder: str) -> DataFrame:
-    """``id``, ``start`` and ``end`` of what earlier pieces have too.
-
-    The pieces of an entry are compared in one place. Where one entry has very
-    many, as at the edges of a passage that a third of the documents share,
-    their strings are spread over the cluster by hash instead.
-    """
+def _compared(pieces: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The stretches that repeat an earlier piece as a whole, and the texts whose
+    strings are still open: the first of each of an entry's different pieces."""
     spark = pieces.sparkSession
-    whole = pieces.where("piece is null").select("id", "start", "end")
-    pieces = pieces.where("piece is not null").drop("end")
-    pieces.groupBy("entry").count().where(F.col("count") > MANY_PIECES).select("entry").write.parquet(folder)
-    many = spark.read.parquet(folder)
-    few = pieces.join(many, "entry", "left_anti").repartition("entry").sortWithinPartitions("entry", "id", "start", "piece")
-    strings = _strings(pieces.join(many, "entry", "left_semi"))
-    first = strings.groupBy("string").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    later = strings.join(first, "string").where(F.struct("id", "start") != F.col("first"))
-    return whole.union(_seen_before(few)).union(later.select("id", "start", (F.col("start") + LENGTH).alias("end")))
+    place = F.struct("id", "start")
+    different = pieces.groupBy("entry", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.max("again").alias("again"))
+    different.write.parquet(f"{folder}-different")
+    different = spark.read.parquet(f"{folder}-different")
+    unclear = different.groupBy("entry").agg(F.count("*").alias("pieces"), F.max("again").alias("again")).where("pieces > 1 or again")
+    judged = different.drop("again").join(unclear.select("entry", F.lit(True).alias("open")), "entry", "left").where("n > 1 or open")
+    both = pieces.drop("again").join(judged, ["entry", "digest"]).withColumn("later", place != F.col("first"))
+    both = both.where("later or open").select("id", "start", "end", "later", F.when(~F.col("later"), F.col("text")).alias("text"))
+    both.write.partitionBy("later").parquet(f"{folder}-compared")
+    both = spark.read.schema(T.StructType([*both.drop("later").schema.fields, T.StructField("later", T.BooleanType())])).parquet(f"{folder}-compared")
+    return both.where("later").select("id", "start", "end"), both.where("not later").select("id", "text", F.col("start").alias("at"))
+
+
+def _repeats(texts: DataFrame, folder: str) -> DataFrame:
+    """``id``, ``start`` and ``end`` of what the texts have had before."""
+    found = []
+    for length in PARTS:
+        _pieces(texts.sortWithinPartitions("id", "at"), length).write.parquet(f"{folder}-{length}")
+        repeats, texts = _compared(texts.sparkSession.read.parquet(f"{folder}-{length}"), f"{folder}-{length}")
+        found.append(repeats)
+    return found[0].union(found[1]).union(found[2])
 
 
 FIELDS = [
@@ -230,11 +205,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     marks = found.select("entry", "id").join(common.select("entry"), "entry").groupBy("id").agg(F.collect_set("entry").alias("marks"))
     marks.write.parquet(f"{folder}-marks")
     marks = spark.read.parquet(f"{folder}-marks")
-    marked = rows_with_ids(searched, marks.select("id"), "id").join(marks, "id").sortWithinPartitions("id")
-    _pieces(marked).write.parquet(f"{folder}-pieces")
+    marked = rows_with_ids(searched, marks.select("id"), "id").join(marks, "id").withColumn("at", F.lit(0).cast("bigint"))
 
     whole = copies.select("id", F.lit(0).cast("bigint").alias("start"), F.lit(2**62).alias("end"))
-    stretches = _repeats(spark.read.parquet(f"{folder}-pieces"), f"{folder}-many").union(whole)
+    stretches = _repeats(marked, f"{folder}-pieces").union(whole)
     stretches.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("stretches")).write.parquet(f"{folder}-stretches")
     return _cut(join_some(rows, spark.read.parquet(f"{folder}-stretches"), "id"), key)
 
