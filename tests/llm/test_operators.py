@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 
 from tollway.llm import (
     components,
@@ -74,6 +75,7 @@ def test_token_ids_round_trip(spark):
 def test_streamed_search_finds_the_best_split():
     with open(tokens.model_path(), "rb") as f:
         vocabulary = tokens.Vocabulary(f.read())
+    vocabulary.merges = False  # as if the scores were those of a unigram model
     text = "▁" + "".join(_sentences(3, 1, 120)[0].split())
     score = [0.0] + [-np.inf] * len(text)
     for end in range(1, len(text) + 1):
@@ -89,6 +91,16 @@ def test_streamed_search_finds_the_best_split():
         assert vocabulary.known[word] == array.array("i", [i for g in vocabulary.best_ids(word) for i in g]).tobytes()
 
 
+def test_token_ids_are_those_that_merging_gives(spark):
+    with open(tokens.model_path(), "rb") as f:
+        library = sentencepiece.SentencePieceProcessor(model_proto=f.read())
+    rng = random.Random(12)
+    texts = [t and t.replace("▁", "") for t in ODD] + _sentences(13, 5) + ["a" * 501, "the" * 300, "  two  spaces ", "\n\nif x:\n\t\treturn 'é'"]
+    texts += ["".join(rng.choices("aeinorst", k=rng.randint(1, 90))) for _ in range(200)]
+    rows = tokens.encode_texts(_docs(spark, texts), tokens.model_path()).collect()
+    assert {r.doc_id: r.token_ids for r in rows} == {i: None if t is None else library.encode(t) for i, t in enumerate(texts)}
+
+
 def test_web_archive_round_trip(spark, tmp_path):
     long = "<p>é</p>" * 20
     pages = [(1, "http://a.example/x y", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", long + "\r\n\r\nx")]

@@ -1,8 +1,14 @@
 """Encoding texts into the ids of a SentencePiece vocabulary, and back.
 
-A text is split into the pieces with the highest total score. The search reads
-the text as a stream: it keeps back pointers only from the last position where
-all surviving paths met, and the ids before that position are final.
+The search reads a text as a stream. For every position it keeps the last piece
+of the best split so far as a back pointer, only from the last position where
+all surviving paths met; the ids before that position are final.
+
+For a unigram model the best split has the highest total score. A BPE model's
+scores are the order of its merges, and its split is the one in which each two
+neighbours come out as they are if only they are merged: no merge then crosses
+a border, in any part of the text. So a border can be judged by the two pieces
+beside it, and the ids are those that merging the whole text gives.
 """
 
 from __future__ import annotations
@@ -10,8 +16,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +40,13 @@ OWN_MARK = "\ud800"
 GROUP = 500
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 600_000
+#: Borders between pieces that a task remembers.
+KNOWN_BORDERS = 2_000_000
+#: A text that models with their own rules for characters or spaces change.
+PROBE = "\ufb01  \u2460 e\u0301 "
 #: Unknown characters score this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
-_MIX = np.uint64(0x9E3779B97F4A7C15)
-
 
 class Vocabulary:
     """Pieces and scores of a model file, with byte pieces for unknown characters."""
@@ -54,13 +62,17 @@ class Vocabulary:
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.longest = max(map(len, self.ids))
         self.unknown_score = min(score for _, score in self.ids.values()) - UNKNOWN_PENALTY
+        # Merges have scores 0, -1, -2 and so on; those of a unigram model are logarithms.
+        self.merges = all(score == int(score) for _, score in self.ids.values())
+        self.borders: dict[tuple[str, str], bool] = {}
+        if model.decode(model.encode(PROBE)) != PROBE:
+            raise ValueError("the model changes texts before it splits them, which isn't supported")
         pieces = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in size]
         for b, i in enumerate(self.byte_ids):
             pieces[i] = bytes([b])
         self.piece_bytes = np.array([len(p) for p in pieces], np.int64)
         self.piece_start = np.cumsum(self.piece_bytes) - self.piece_bytes
         self.all_pieces = np.frombuffer(b"".join(pieces), np.uint8)
-        self.by_length = [self._hashed(length) for length in range(self.longest + 1)]
         # No piece has a space mark after another character, so that every
         # path has a border before a word, and words can be looked up whole.
         self.words_apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
@@ -69,34 +81,45 @@ class Vocabulary:
         self.chunk = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone or SPACE}]")
         self.known: dict[str, bytes] = {}
 
-    def _hashed(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Sorted hashes of the first ``length`` characters of pieces, with the
-        id and score of the piece that ends there, if one does."""
-        parts = sorted({piece[:length] for piece in self.ids if len(piece) >= length})
-        hashes = np.zeros(len(parts), np.uint64)
-        for k in range(length):
-            hashes = (hashes ^ np.array([ord(part[k]) for part in parts], np.uint64)) * _MIX
-        order = np.argsort(hashes)
-        found = [self.ids.get(parts[i], (-1, -np.inf)) for i in order]
-        return (
-            np.append(hashes[order], np.uint64(2**64 - 1)),
-            np.array([i for i, _ in found] + [-1], np.int32),
-            np.array([score for _, score in found] + [-np.inf]),
-        )
+    def merged(self, text: str) -> list[str]:
+        """The pieces that are left when the best merge is made again and again."""
+        parts = list(text)
+        while len(parts) > 1:
+            scores = [self.ids[a + b][1] if a + b in self.ids else -np.inf for a, b in pairwise(parts)]
+            best = max(scores)
+            if best == -np.inf:
+                break
+            i = scores.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def _border(self, before: str, piece: str) -> bool:
+        """Whether merging leaves the border between two pieces, and both whole."""
+        known = self.borders.get((before, piece))
+        if known is None:
+            known = self.borders[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        return known
 
     def best_ids(self, text: str) -> Iterator[list[int]]:
         """The ids of the best split, in groups, each as soon as it is final."""
-        ids, longest = self.ids, self.longest
+        ids, longest, merges, border = self.ids, self.longest, self.merges, self._border
         score, back, piece = [0.0], [0], [None]  # by position from ``base``
         base, check = 0, 4 * longest
         for end in range(1, len(text) + 1):
-            best, start_of_best, id_of_best = float("-inf"), 0, None
+            best, start_of_best, id_of_best = float("-inf"), end - 1, None
             for start in range(max(base, end - longest), end):
                 found = ids.get(text[start:end])
                 if found is None:
                     if start < end - 1:
                         continue
                     found = None, self.unknown_score
+                elif merges:
+                    if piece[start - base] is not None and not border(text[back[start - base] : start], text[start:end]):
+                        continue
+                    if piece[start - base] is None and not border("", text[start:end]):
+                        continue
+                    best, start_of_best, id_of_best = 0.0, start, found[0]
+                    break
                 total = score[start - base] + found[1]
                 if total > best:
                     best, start_of_best, id_of_best = total, start, found[0]
@@ -120,61 +143,15 @@ class Vocabulary:
                     at = start
                 yield [i for group in reversed(out) for i in group]
                 del score[: met - base], back[: met - base], piece[: met - base]
-                score = [s - score[0] for s in score]
+                score = [0.0] * len(score) if merges else [s - score[0] for s in score]
                 base, check = met, 4 * longest
 
     def _learn(self, words: set[str]) -> None:
-        """Remember the ids of words, found for all of one length at a time."""
-        by_length = defaultdict(list)
+        """Remember the ids of words."""
         for word in words:
-            by_length[len(word)].append(word)
-        for length, group in by_length.items():
-            if length <= 4 * self.longest:
-                group = self._learn_equal(group, length)
-            for word in group:
-                self.known[word] = array("i", (i for part in self.best_ids(word) for i in part)).tobytes()
-
-    def _learn_equal(self, words: list[str], length: int) -> list[str]:
-        """``best_ids`` for words of one length together; returns those with
-        characters that aren't pieces, which it leaves out."""
-        codes = np.array(words, f"U{length}").view(np.uint32).reshape(-1, length).T.astype(np.uint64)
-        score = np.full((length + 1, len(words)), -np.inf)
-        back = np.zeros((length + 1, len(words)), np.int16)
-        piece = np.full((length + 1, len(words)), -1, np.int32)
-        score[0] = 0
-        for start in range(length):
-            here = np.arange(len(words))  # words that still read like a piece
-            hashed = np.zeros(len(words), np.uint64)
-            for end in range(start + 1, min(length, start + self.longest) + 1):
-                hashed = (hashed ^ codes[end - 1][here]) * _MIX
-                hashes, ids, scores = self.by_length[end - start]
-                at = np.searchsorted(hashes, hashed)
-                begun = hashes[at] == hashed
-                here, hashed, at = here[begun], hashed[begun], at[begun]
-                if not len(here):
-                    break
-                total = score[start][here] + scores[at]
-                better = total > score[end][here]
-                on = here[better]
-                score[end][on] = total[better]
-                back[end][on] = start
-                piece[end][on] = ids[at[better]]
-        path = np.zeros((length + 1, len(words)), bool)
-        path[length] = True
-        for end in range(length, 0, -1):
-            on = np.flatnonzero(path[end])
-            path[back[end][on], on] = True
-        ends = np.cumsum(4 * path[1:].sum(axis=0)).tolist()
-        packed = piece[1:].T[path[1:].T].tobytes()
-        whole = np.isfinite(score[length]).tolist()
-        begin, rest = 0, []
-        for word, end, found in zip(words, ends, whole, strict=True):
-            if found:
-                self.known[word] = packed[begin:end]
-            else:
-                rest.append(word)
-            begin = end
-        return rest
+            self.known[word] = array("i", (i for part in self.best_ids(word) for i in part)).tobytes()
+        if len(self.borders) > KNOWN_BORDERS:
+            self.borders.clear()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed as 32-bit integers."""
@@ -223,8 +200,10 @@ def _send(spark: SparkSession, model_file: str) -> str:
 def encode_texts(docs: DataFrame, model_file: str, text: str = "text", drop_text: bool = False) -> DataFrame:
     """``docs`` with ``token_ids``, the ids of each text's best split.
 
-    A null text has null ids, an empty one none. A text of any length is read
-    to its end in memory that depends on the longest piece, not on the text.
+    A null text has null ids, an empty one none. The search holds back pointers
+    only for the positions that are still open, however long the text is. The
+    ids equal those of the SentencePiece library, except that a space mark in
+    the text itself is encoded as bytes, so that every text can be decoded.
     """
     name = _send(docs.sparkSession, model_file)
 
