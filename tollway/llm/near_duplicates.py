@@ -29,9 +29,9 @@ SIMILARITY_PERCENT = 80
 BANDS, ROWS = 24, 4
 #: Bits kept of each minimum; sixteen such digits fill a number.
 BITS = 4
-#: How far an estimate may be below the similarity asked for, about four times
-#: its standard deviation at 0.8.
-MARGIN = 0.17
+#: How far an estimate may be below the similarity asked for, more than five times
+#: its standard deviation at 0.8: it rejects fewer such pairs than share no band.
+MARGIN = 0.22
 #: Bits of a set's parity sketch: each says whether an odd number of the set's
 #: shingles fall on it. Two sets differ in at least as many shingles as bits.
 PARITY_BITS = 512
