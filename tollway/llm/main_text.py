@@ -15,6 +15,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ from pyspark.sql import types as T
 
 from tollway.llm.batches import add_columns, utf8_bytes
 from tollway.llm.tables import read_table
+from tollway.session import ship_package
 
 #: Labelled pages that the scores are learned from, at most.
 TRAINING_PAGES = 1_000
@@ -37,14 +39,18 @@ FOREIGN = -120.0
 #: each end of an element that is left out.
 LEAST_BOX = -20.0
 
+#: The rest of a tag, which ends at the next angle bracket outside quotes.
+_REST = """(?:[^<>"']|"[^"]*+"|'[^']*+')*+"""
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)
-    |<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|button)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)
-    |<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<rest>(?:[^>"']|"[^"]*+"|'[^']*+')*+)>
-    |<[!?][^>]*+>""",
+    rf"""<!--.*?(?:-->|\Z)
+    |<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|button)\b{_REST}>.*?(?:</(?P=raw)\s*+>|\Z)
+    |<(?P<close>/?)(?P<name>[a-z][a-z0-9:-]*+)(?P<rest>{_REST})>
+    |<[!?][^<>]*+>""",
     re.I | re.S | re.X,
 )
-_KIND = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?\s*([a-z]+)""", re.I)
+#: The value of an attribute that says what an element is for, and its words.
+_KIND = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"']++))""", re.I)
+_KIND_WORD = re.compile("[a-z]+")
 _LABEL = re.compile(r"<(article|main)\b", re.I)
 #: Elements inside a line of text; all others begin a new block.
 INLINE = frozenset(
@@ -58,40 +64,53 @@ WRITING = INLINE | frozenset(
 BOXES = frozenset("article body center div html main section".split())
 #: Elements of which a form has one only if it spans the page.
 PAGE_PARTS = frozenset("article footer h1 header main nav".split())
+#: Elements of which one that is named for a sidebar or the like has one only if
+#: it is the frame around the article.
+ARTICLE_PARTS = frozenset("article h1 main".split())
 #: Elements that hold no article text, for tags that labelled pages don't show.
 OUTSIDE = frozenset("aside dialog footer form head header menu nav".split())
 _OUTSIDE_KIND = re.compile(r"ad|ads|advert\w*|banner|breadcrumb\w*|comments?|cookie\w*|footer|menu|nav\w*|newsletter|notice|popup|promo\w*|related|share\w*|sidebar|social|sponsor\w*", re.I)
 
 
 class Tag(NamedTuple):
-    """A tag with the words between it and the next one."""
+    """A tag with the words between it and the next one.
+
+    ``named`` says that its class, id or role names something outside articles.
+    """
 
     key: str
     name: str
     closes: bool
+    named: bool
     text: str
     n_words: int
 
 
+def kind(rest: str) -> tuple[str, bool]:
+    """The word of a tag's class, id or role that tells most, and whether it
+    names something outside articles. Hyphens and underscores part words."""
+    words = [w for m in _KIND.finditer(rest) for w in _KIND_WORD.findall((m[1] or m[2] or m[3] or "").lower())]
+    named = next((w for w in words if _OUTSIDE_KIND.fullmatch(w)), None)
+    return named or (words[0] if words else ""), named is not None
+
+
 def parse(page: str) -> Iterator[Tag]:
     """The page's tags in order; scripts, styles and comments are passed over."""
-    key, name, closes, at = "", "", False, 0
+    key, name, closes, named, at = "", "", False, False, 0
     for m in _TAG.finditer(page):
         text = page[at : m.start()]
-        yield Tag(key, name, closes, text, len(text.split()))
-        at = m.end()
+        yield Tag(key, name, closes, named, text, len(text.split()))
+        key, name, closes, named, at = "", "", False, False, m.end()
         if m["name"]:
             name, closes = m["name"].lower(), bool(m["close"])
-            kind = _KIND.search(m["rest"]) if m["rest"] else None
-            key = f"{m['close']}{name}" + (f".{kind[1].lower()}" if kind else "")
-        else:
-            key, name, closes = "", "", False
+            word, named = kind(m["rest"]) if m["rest"] else ("", False)
+            key = f"{m['close']}{name}" + (f".{word}" if word else "")
     text = page[at:]
-    yield Tag(key, name, closes, text, len(text.split()))
+    yield Tag(key, name, closes, named, text, len(text.split()))
 
 
-def learn_scores(pages: Iterable[str]) -> dict[str, float]:
-    """Scores of tags from pages that mark their article."""
+def count_tags(pages: Iterable[str]) -> tuple[Counter, Counter]:
+    """How often each tag stands inside and outside of marked articles."""
     inside, outside = Counter(), Counter()
     for page in pages:
         label = _LABEL.search(page)
@@ -103,21 +122,29 @@ def learn_scores(pages: Iterable[str]) -> dict[str, float]:
                 depth = max(0, depth + (-1 if tag.closes else 1))
             elif tag.key:
                 (inside if depth else outside)[tag.key] += 1
-    return {
-        key: WORDS_PER_LOG_ODDS * min(0.0, math.log((inside[key] + 1) / (outside[key] + 1)))
-        for key in inside.keys() | outside.keys()
-        if inside[key] + outside[key] >= LEAST_SEEN
-    }
+    return inside, outside
+
+
+def learn_scores(pages: Iterable[str]) -> dict[str, float]:
+    """Scores of tags from pages that mark their article."""
+    return tag_scores(*count_tags(pages))
+
+
+def tag_scores(inside: dict[str, int], outside: dict[str, int]) -> dict[str, float]:
+    """Scores of tags from how often each is found inside and outside."""
+    found = {key: (inside.get(key, 0), outside.get(key, 0)) for key in inside.keys() | outside.keys()}
+    return {key: WORDS_PER_LOG_ODDS * min(0.0, math.log((i + 1) / (o + 1))) for key, (i, o) in found.items() if i + o >= LEAST_SEEN}
 
 
 def score(tag: Tag, scores: dict[str, float]) -> float:
     """A tag's learned score; one not seen before is judged by its name.
 
-    Only names and kinds that say so make an element foreign, if it is one that
-    articles have as well.
+    An element that is named for something outside articles is foreign wherever it
+    stands. Of others that articles have as well, only names make one foreign.
     """
-    kind = tag.key.partition(".")[2]
-    outside = tag.name in OUTSIDE or (tag.name not in ("html", "body") and _OUTSIDE_KIND.fullmatch(kind))
+    if tag.named and tag.name not in ("html", "body"):
+        return 2 * FOREIGN
+    outside = tag.name in OUTSIDE
     if not outside and tag.name in WRITING:
         return 0.0
     known = scores.get(tag.key, 2 * FOREIGN if outside else 0.0)
@@ -127,13 +154,16 @@ def score(tag: Tag, scores: dict[str, float]) -> float:
 def foreign_elements(tags: list[Tag], scores: dict[str, float]) -> dict[int, int]:
     """The outermost elements without article text, from opening to closing tag."""
     opened, ends = defaultdict(list), {}
+    page_parts = list(accumulate((tag.name in PAGE_PARTS for tag in tags), initial=0))
+    article_parts = list(accumulate((tag.name in ARTICLE_PARTS and not tag.named and not tag.closes for tag in tags), initial=0))
     for i, tag in enumerate(tags):
         if not tag.closes:
             opened[tag.name].append(i)
         elif opened[tag.name]:
             first = opened[tag.name].pop()
-            spans_page = tag.name == "form" and any(t.name in PAGE_PARTS for t in tags[first:i])
-            if not spans_page and score(tags[first], scores) <= FOREIGN:
+            spans_page = tag.name == "form" and page_parts[i] > page_parts[first]
+            frames = tags[first].named and article_parts[i] > article_parts[first]
+            if not spans_page and not frames and score(tags[first], scores) <= FOREIGN:
                 ends[first] = i
     outermost, last = {}, -1
     for first in sorted(ends):
@@ -209,8 +239,19 @@ def extract(pages: DataFrame, source: str = "html", drop_source: bool = True) ->
     learned from at most ``TRAINING_PAGES`` pages with an article or main
     element; where there are none, tags are judged by their names.
     """
-    labelled = pages.select(source).where(F.col(source).rlike("(?i)<(article|main)\\b")).limit(TRAINING_PAGES)
-    scores = learn_scores(row[0] for row in labelled.toLocalIterator())
+    ship_package(pages.sparkSession)
+    labelled = pages.select(F.col(source).alias("page")).where(F.col(source).rlike("(?i)<(article|main)\\b")).limit(TRAINING_PAGES)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, len(batch), 50):
+                inside, outside = count_tags(raw.decode() for raw in utf8_bytes(batch.column("page").slice(k, 50)))
+                keys = list(inside.keys() | outside.keys())
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), *(pa.array([c[n] for n in keys], pa.int64()) for c in (inside, outside))], ["tag", "inside", "outside"])
+
+    counts = labelled.mapInArrow(count, "tag string, inside long, outside long").groupBy("tag").agg(F.sum("inside"), F.sum("outside"))
+    rows = counts.where(F.col("sum(inside)") + F.col("sum(outside)") >= LEAST_SEEN).collect()
+    scores = tag_scores({row[0]: row[1] for row in rows}, {row[0]: row[2] for row in rows})
 
     def make():
         def compute(column: pa.Array) -> list:
