@@ -6,10 +6,11 @@ is filed under the least hash of its short parts, so that equal strings meet
 while neighbouring ones mostly share an entry and travel as one piece. Only
 pieces whose entry occurs again are cut out of the texts.
 
-Of equal pieces, all but the first repeat it as a whole. Where an entry has
-several different pieces, as at the edges of a passage that many documents
-share, their strings are filed again by longer parts, and in the end by all their
-bytes, so that no entry's pieces have to meet in one place.
+Of equal pieces, all but the first repeat it as a whole. The different pieces of
+an entry are put in order and compared string by string. That order is dealt out
+by ranges of equal size, so that an entry with very many pieces, as at the edges
+of a passage that many documents share, lies in several of them; only the
+strings of entries at the ends of a range are compared across ranges.
 """
 
 from __future__ import annotations
@@ -30,9 +31,11 @@ from tollway.llm.tables import are_few, join_some, read_table, rows_with_ids
 from tollway.session import ship_package, work_folder
 
 LENGTH = 100
-#: Bytes of the parts whose least hash files a string, one filing after another.
-#: Shorter ones make fewer entries, but more of these are common by chance.
-PARTS = (40, 88, LENGTH)
+#: Bytes of the short parts whose least hash files a string. Shorter ones make
+#: fewer entries, but more of these are common by chance.
+PART = 40
+#: Pieces in a range.
+RANGE_PIECES = 20_000
 #: Pieces that a task remembers, so as to send their bytes once.
 KNOWN_PIECES = 200_000
 
@@ -54,16 +57,14 @@ def part_hashes(text: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
-def entries(text: np.ndarray, length: int = PARTS[0]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def entries(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of string starts with one entry: first starts, entries, and whether
     an entry's part occurs again within its run. The last run ends with the
-    last string. By parts of ``LENGTH`` bytes, every string is a run."""
+    last string."""
     if len(text) < LENGTH:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool)
-    part = part_hashes(text, length)
-    if length == LENGTH:
-        return np.arange(len(part)), part, np.zeros(len(part), bool)
-    least, width, whole = part, 1, LENGTH - length + 1
+    part = part_hashes(text, PART)
+    least, width, whole = part, 1, LENGTH - PART + 1
     while width < whole:
         step = min(width, whole - width)
         least = np.minimum(least[:-step], least[step:])
@@ -89,15 +90,12 @@ def _entry_rows(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, T.StructType([T.StructField("entry", T.LongType()), docs.schema["id"], T.StructField("again", T.BooleanType())]))
 
 
-def _pieces(texts: DataFrame, length: int) -> DataFrame:
-    """The runs of strings in ``text``, filed by parts of ``length`` bytes.
+def _pieces(marked: DataFrame) -> DataFrame:
+    """The pieces of the texts under the entries in ``marks``.
 
-    A text begins at ``at`` in its document. With a column ``marks``, only runs
-    with one of these entries are cut out. ``texts`` come sorted by where they
-    begin within each partition. A piece that the partition has just had under
-    its entry comes without its bytes.
+    ``marked`` comes sorted by id within each partition. A piece that the
+    partition has just had comes without its bytes.
     """
-    marked = "marks" in texts.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         had = set()
@@ -105,16 +103,15 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
             for k in range(0, len(batch), 200):
                 part = batch.slice(k, 200)
                 rows, owner = [], []
-                raws, begins = utf8_bytes(part.column("text")), part.column("at").to_pylist()
-                for i, (raw, at) in enumerate(zip(raws, begins, strict=True)):
-                    first, found, again = entries(np.frombuffer(raw, np.uint8), length)
+                for i, raw in enumerate(utf8_bytes(part.column("text"))):
+                    first, found, again = entries(np.frombuffer(raw, np.uint8))
                     ends = np.append(first[1:], len(raw) - LENGTH + 1) + LENGTH - 1
                     found = found.view(np.int64)
-                    here = np.isin(found, part.column("marks")[i].values.to_numpy()) if marked else slice(None)
+                    here = np.isin(found, part.column("marks")[i].values.to_numpy())
                     for entry, start, end, twice in zip(found[here].tolist(), first[here].tolist(), ends[here].tolist(), again[here].tolist(), strict=True):
                         piece = raw[start:end]
                         digest = hashlib.blake2b(piece, digest_size=16).digest()
-                        rows.append((entry, digest, at + start, at + end, twice, None if digest in had else piece))
+                        rows.append((entry, digest, start, end, twice, None if digest in had else piece))
                         owner.append(i)
                         had.add(digest)
                     if len(had) > KNOWN_PIECES:
@@ -125,13 +122,12 @@ def _pieces(texts: DataFrame, length: int) -> DataFrame:
     names = ("entry", "digest", "start", "end", "again", "text")
     types = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.bool_(), pa.binary())
     fields = [T.StructField(n, from_arrow_type(t)) for n, t in zip(names, types, strict=True)]
-    columns = ["id", "text", "at", *(["marks"] if marked else [])]
-    return texts.select(*columns).mapInArrow(run, T.StructType([texts.schema["id"], *fields]))
+    return marked.select("id", "text", "marks").mapInArrow(run, T.StructType([marked.schema["id"], *fields]))
 
 
 def _compared(pieces: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The stretches that repeat an earlier piece as a whole, and the texts whose
-    strings are still open: the first of each of an entry's different pieces."""
+    """The stretches that repeat an earlier piece as a whole, and the pieces whose
+    strings are still open: the first of each of an entry's different ones."""
     spark = pieces.sparkSession
     place = F.struct("id", "start")
     different = pieces.groupBy("entry", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.max("again").alias("again"))
@@ -140,20 +136,83 @@ def _compared(pieces: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     unclear = different.groupBy("entry").agg(F.count("*").alias("pieces"), F.max("again").alias("again")).where("pieces > 1 or again")
     judged = different.drop("again").join(unclear.select("entry", F.lit(True).alias("open")), "entry", "left").where("n > 1 or open")
     both = pieces.drop("again").join(judged, ["entry", "digest"]).withColumn("later", place != F.col("first"))
-    both = both.where("later or open").select("id", "start", "end", "later", F.when(~F.col("later"), F.col("text")).alias("text"))
+    both = both.where("later or open").select("entry", "id", "start", "end", "later", F.when(~F.col("later"), F.col("text")).alias("text"))
     both.write.partitionBy("later").parquet(f"{folder}-compared")
     both = spark.read.schema(T.StructType([*both.drop("later").schema.fields, T.StructField("later", T.BooleanType())])).parquet(f"{folder}-compared")
-    return both.where("later").select("id", "start", "end"), both.where("not later").select("id", "text", F.col("start").alias("at"))
+    return both.where("later").select("id", "start", "end"), both.where("not later").select("entry", "id", "start", "text")
 
 
-def _repeats(texts: DataFrame, folder: str) -> DataFrame:
+def _seen_before(pieces: DataFrame) -> DataFrame:
+    """Stretches whose strings the task has had in an earlier piece.
+
+    ``pieces`` come sorted by entry and by where they start. Of the first and the
+    last entry, which other tasks may have too, every different string comes as
+    well, with a hash of it as ``string``.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entry, before, n_entries, seen, held = None, None, 0, set(), []
+
+        def rows(found: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*found) if found else [[]] * 4
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (id_type, pa.int64(), pa.int64(), pa.binary()), strict=True)], ["id", "start", "end", "string"])
+
+        def strings() -> Iterator[pa.RecordBatch]:
+            done = set()
+            for own, start, piece in held:
+                found = []
+                for k in range(len(piece) - LENGTH + 1):
+                    string = piece[k : k + LENGTH]
+                    if hash(string) not in done:
+                        done.add(hash(string))
+                        found.append((own, start + k, start + k + LENGTH, hashlib.blake2b(string, digest_size=16).digest()))
+                yield rows(found)
+
+        for batch in batches:
+            id_type, found = batch.column("id").type, []
+            for own, *place, piece in zip(*(batch.column(n).to_pylist() for n in ("entry", "id", "start", "text")), strict=True):
+                if (own, place) == before:
+                    continue  # a row of the table that is there twice
+                if own != entry:
+                    if n_entries == 1:
+                        yield from strings()
+                    entry, seen, held, n_entries = own, set(), [], n_entries + 1
+                before, last = (own, place), None
+                held.append((*place, piece))
+                for k in range(len(piece) - LENGTH + 1):
+                    string = hash(piece[k : k + LENGTH])
+                    if string not in seen:
+                        seen.add(string)
+                        continue
+                    at = place[1] + k
+                    if last == at - 1:
+                        found[-1] = (*found[-1][:2], at + LENGTH, None)
+                    else:
+                        found.append((place[0], at, at + LENGTH, None))
+                    last = at
+            yield rows(found)
+        if held:
+            yield from strings()
+
+    fields = [T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("string", T.BinaryType())]
+    return pieces.mapInArrow(run, T.StructType([pieces.schema["id"], *fields]))
+
+
+def _repeats(marked: DataFrame, folder: str) -> DataFrame:
     """``id``, ``start`` and ``end`` of what the texts have had before."""
-    found = []
-    for length in PARTS:
-        _pieces(texts.sortWithinPartitions("id", "at"), length).write.parquet(f"{folder}-{length}")
-        repeats, texts = _compared(texts.sparkSession.read.parquet(f"{folder}-{length}"), f"{folder}-{length}")
-        found.append(repeats)
-    return found[0].union(found[1]).union(found[2])
+    spark = marked.sparkSession
+    _pieces(marked.sortWithinPartitions("id")).write.parquet(folder)
+    whole, unclear = _compared(spark.read.parquet(folder), folder)
+    order = ["entry", "id", "start"]
+    ranges = unclear.repartitionByRange(1 + unclear.count() // RANGE_PIECES, *order).sortWithinPartitions(*order)
+    _seen_before(ranges).write.parquet(f"{folder}-seen")
+    seen = spark.read.parquet(f"{folder}-seen")
+    across = seen.where("string is not null")
+    place = F.struct("id", "start")
+    first = across.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = across.join(first, "string").where(place != F.col("first"))
+    columns = ["id", "start", "end"]
+    return whole.union(seen.where("string is null").select(*columns)).union(later.select(*columns))
 
 
 FIELDS = [
@@ -205,7 +264,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     marks = found.select("entry", "id").join(common.select("entry"), "entry").groupBy("id").agg(F.collect_set("entry").alias("marks"))
     marks.write.parquet(f"{folder}-marks")
     marks = spark.read.parquet(f"{folder}-marks")
-    marked = rows_with_ids(searched, marks.select("id"), "id").join(marks, "id").withColumn("at", F.lit(0).cast("bigint"))
+    marked = rows_with_ids(searched, marks.select("id"), "id").join(marks, "id")
 
     whole = copies.select("id", F.lit(0).cast("bigint").alias("start"), F.lit(2**62).alias("end"))
     stretches = _repeats(marked, f"{folder}-pieces").union(whole)
