@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -47,6 +48,8 @@ PROBE = "\ufb01  \u2460 e\u0301 "
 #: Unknown characters score this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
 
+_MIX = np.uint64(0x9E3779B97F4A7C15)
+
 
 class Vocabulary:
     """Pieces and scores of a model file, with byte pieces for unknown characters."""
@@ -64,7 +67,10 @@ class Vocabulary:
         self.unknown_score = min(score for _, score in self.ids.values()) - UNKNOWN_PENALTY
         # Merges have scores 0, -1, -2 and so on; those of a unigram model are logarithms.
         self.merges = all(score == int(score) for _, score in self.ids.values())
-        self.borders: dict[tuple[str, str], bool] = {}
+        self.merge_scores = {piece: score for piece, (_, score) in self.ids.items()}
+        self.borders: dict[int, bool] = {}
+        self.pieces = {i: piece for piece, (i, _) in self.ids.items()} | {-1: ""}
+        self.by_length = [self._hashed(length) for length in range(self.longest + 1)]
         if model.decode(model.encode(PROBE)) != PROBE:
             raise ValueError("the model changes texts before it splits them, which isn't supported")
         pieces = [b"" if model.is_control(i) else model.id_to_piece(i).replace(SPACE, " ").encode() for i in size]
@@ -83,21 +89,38 @@ class Vocabulary:
 
     def merged(self, text: str) -> list[str]:
         """The pieces that are left when the best merge is made again and again."""
-        parts = list(text)
-        while len(parts) > 1:
-            scores = [self.ids[a + b][1] if a + b in self.ids else -np.inf for a, b in pairwise(parts)]
-            best = max(scores)
-            if best == -np.inf:
-                break
+        parts, get = list(text), self.merge_scores.get
+        scores = [get(a + b, -np.inf) for a, b in pairwise(parts)]
+        while scores and (best := max(scores)) > -np.inf:
             i = scores.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            for k in (i - 1, i):
+                if 0 <= k < len(scores):
+                    scores[k] = get(parts[k] + parts[k + 1], -np.inf)
         return parts
 
-    def _border(self, before: str, piece: str) -> bool:
-        """Whether merging leaves the border between two pieces, and both whole."""
-        known = self.borders.get((before, piece))
+    def _hashed(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted hashes of the first ``length`` characters of pieces, with the
+        id of the piece that ends there, or -1."""
+        parts = sorted({piece[:length] for piece in self.ids if len(piece) >= length})
+        hashes = np.zeros(len(parts), np.uint64)
+        for k in range(length):
+            hashes = (hashes ^ np.array([ord(part[k]) for part in parts], np.uint64)) * _MIX
+        order = np.argsort(hashes)
+        found = np.array([self.ids.get(parts[i], (-1, 0))[0] for i in order], np.int64)
+        return np.append(hashes[order], np.uint64(2**64 - 1)), np.append(found, -1)
+
+    def _border(self, before: int, piece: int) -> bool:
+        """Whether merging leaves the border between two pieces, and both whole.
+
+        ``before`` is -1 at the start of a text and after an unknown character.
+        """
+        key = (before + 1 << 32) + piece
+        known = self.borders.get(key)
         if known is None:
-            known = self.borders[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+            a, b = self.pieces[before], self.pieces[piece]
+            known = self.borders[key] = self.merged(a + b) == ([a, b] if a else [b])
         return known
 
     def best_ids(self, text: str) -> Iterator[list[int]]:
@@ -114,9 +137,8 @@ class Vocabulary:
                         continue
                     found = None, self.unknown_score
                 elif merges:
-                    if piece[start - base] is not None and not border(text[back[start - base] : start], text[start:end]):
-                        continue
-                    if piece[start - base] is None and not border("", text[start:end]):
+                    before = piece[start - base]
+                    if not border(-1 if before is None else before, found[0]):
                         continue
                     best, start_of_best, id_of_best = 0.0, start, found[0]
                     break
@@ -148,11 +170,56 @@ class Vocabulary:
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words."""
+        by_length = defaultdict(list)
         for word in words:
-            self.known[word] = array("i", (i for part in self.best_ids(word) for i in part)).tobytes()
+            by_length[len(word)].append(word)
+        for length, group in by_length.items():
+            if self.merges and length <= 4 * self.longest:
+                group = self._learn_equal(group, length)
+            for word in group:
+                self.known[word] = array("i", (i for part in self.best_ids(word) for i in part)).tobytes()
         if len(self.borders) > KNOWN_BORDERS:
             self.borders.clear()
 
+    def _learn_equal(self, words: list[str], length: int) -> list[str]:
+        """``best_ids`` for words of one length together; returns those with
+        characters that aren't pieces, which it leaves out."""
+        codes = np.array(words, f"U{length}").view(np.uint32).reshape(-1, length).T.astype(np.uint64)
+        back = np.zeros((length + 1, len(words)), np.int16)
+        piece = np.full((length + 1, len(words)), -1, np.int64)
+        for start in range(length):
+            here = np.arange(len(words))  # words that still read like a piece
+            hashed = np.zeros(len(words), np.uint64)
+            for end in range(start + 1, min(length, start + self.longest) + 1):
+                hashed = (hashed ^ codes[end - 1][here]) * _MIX
+                hashes, ids = self.by_length[end - start]
+                at = np.searchsorted(hashes, hashed)
+                begun = hashes[at] == hashed
+                here, hashed, at = here[begun], hashed[begun], at[begun]
+                if not len(here):
+                    break
+                open_ones = (ids[at] >= 0) & (piece[end][here] < 0)
+                on, found = here[open_ones], ids[at[open_ones]]
+                stays = np.fromiter(map(self._border, piece[start][on].tolist(), found.tolist()), bool, len(on))
+                back[end][on[stays]] = start
+                piece[end][on[stays]] = found[stays]
+        path = np.zeros((length + 1, len(words)), bool)
+        path[length] = True
+        for end in range(length, 0, -1):
+            on = np.flatnonzero(path[end])
+            path[back[end][on], on] = True
+        ends = np.cumsum(4 * path[1:].sum(axis=0)).tolist()
+        packed = piece[1:].T[path[1:].T].astype(np.int32).tobytes()
+        whole = (piece[1:] >= 0).all(axis=0).tolist()
+        begin, rest = 0, []
+        for word, end, found in zip(words, ends, whole, strict=True):
+            if found:
+                self.known[word] = packed[begin:end]
+            else:
+                rest.append(word)
+            begin = end
+        return rest
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, packed as 32-bit integers."""
         split = [self._chunks(text) for text in texts]
