@@ -172,9 +172,12 @@ def test_links_lists_and_tables_belong_to_the_main_text():
     assert main_text.main_text(plain, scores) == "Fish is good food."
 
 
-def test_repeated_bytes_by_brute_force(spark):
+@pytest.mark.parametrize("pieces", [repeated_bytes.SLICE_PIECES, 2])
+def test_repeated_bytes_by_brute_force(spark, monkeypatch, pieces):
+    monkeypatch.setattr(repeated_bytes, "SLICE_PIECES", pieces)
     parts = _sentences(8, 5)
     texts = [*ODD, parts[0], parts[1] + parts[0], "tail" + parts[1][40:] + parts[2], parts[0], "ab " * 90, parts[3] + parts[3]]
+    texts += [f"{other[:30 + k]}{parts[4][:150]}{other[-50 - k:]}" for k, other in enumerate(_sentences(9, 12))]
     seen, want = set(), {}
     for i, text in enumerate(texts):
         data, gone = (text or "").encode(), bytearray(len((text or "").encode()))

@@ -7,10 +7,10 @@ while neighbouring ones mostly share an entry and travel as one piece. Only
 pieces whose entry occurs again are cut out of the texts.
 
 Of equal pieces, all but the first repeat it as a whole. The different pieces of
-an entry are put in order and compared string by string. That order is dealt out
-by ranges of equal size, so that an entry with very many pieces, as at the edges
-of a passage that many documents share, lies in several of them; only the
-strings of entries at the ends of a range are compared across ranges.
+an entry are put in order and compared string by string in one place. An entry
+with very many of them, as at the edges of a passage that many documents share,
+is cut into slices of about ``SLICE_PIECES``, and only the strings of such
+entries are then compared across slices.
 """
 
 from __future__ import annotations
@@ -34,8 +34,8 @@ LENGTH = 100
 #: Bytes of the short parts whose least hash files a string. Shorter ones make
 #: fewer entries, but more of these are common by chance.
 PART = 40
-#: Pieces in a range.
-RANGE_PIECES = 20_000
+#: Different pieces of an entry that are compared in one place.
+SLICE_PIECES = 20_000
 #: Pieces that a task remembers, so as to send their bytes once.
 KNOWN_PIECES = 200_000
 
@@ -127,31 +127,34 @@ def _pieces(marked: DataFrame) -> DataFrame:
 
 def _compared(pieces: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """The stretches that repeat an earlier piece as a whole, and the pieces whose
-    strings are still open: the first of each of an entry's different ones."""
+    strings are still open: the first of each of an entry's different ones. Their
+    ``slice`` is 0 where the entry isn't cut."""
     spark = pieces.sparkSession
     place = F.struct("id", "start")
     different = pieces.groupBy("entry", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.max("again").alias("again"))
     different.write.parquet(f"{folder}-different")
     different = spark.read.parquet(f"{folder}-different")
     unclear = different.groupBy("entry").agg(F.count("*").alias("pieces"), F.max("again").alias("again")).where("pieces > 1 or again")
-    judged = different.drop("again").join(unclear.select("entry", F.lit(True).alias("open")), "entry", "left").where("n > 1 or open")
+    slices = unclear.select("entry", F.expr(f"1 + pieces div {SLICE_PIECES}").alias("slices"))
+    judged = different.drop("again").join(slices, "entry", "left").withColumn("open", F.col("slices").isNotNull()).where("n > 1 or open")
     both = pieces.drop("again").join(judged, ["entry", "digest"]).withColumn("later", place != F.col("first"))
-    both = both.where("later or open").select("entry", "id", "start", "end", "later", F.when(~F.col("later"), F.col("text")).alias("text"))
+    part = F.when(F.col("slices") > 1, 1 + F.expr("pmod(xxhash64(id, start), slices)")).otherwise(0).alias("slice")
+    both = both.where("later or open").select("entry", part, "id", "start", "end", "later", F.when(~F.col("later"), F.col("text")).alias("text"))
     both.write.partitionBy("later").parquet(f"{folder}-compared")
     both = spark.read.schema(T.StructType([*both.drop("later").schema.fields, T.StructField("later", T.BooleanType())])).parquet(f"{folder}-compared")
-    return both.where("later").select("id", "start", "end"), both.where("not later").select("entry", "id", "start", "text")
+    return both.where("later").select("id", "start", "end"), both.where("not later").select("entry", "slice", "id", "start", "text")
 
 
 def _seen_before(pieces: DataFrame) -> DataFrame:
-    """Stretches whose strings the task has had in an earlier piece.
+    """Stretches whose strings an earlier piece of the same slice has.
 
-    ``pieces`` come sorted by entry and by where they start. Of the first and the
-    last entry, which other tasks may have too, every different string comes as
-    well, with a hash of it as ``string``.
+    ``pieces`` come with whole slices together, sorted by where they start. Of
+    entries that are cut, every different string of a slice comes as well, with a
+    hash of it as ``string``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entry, before, n_entries, seen, held = None, None, 0, set(), []
+        group, before, seen, held = None, None, set(), []
 
         def rows(found: list[tuple]) -> pa.RecordBatch:
             columns = zip(*found) if found else [[]] * 4
@@ -170,15 +173,16 @@ def _seen_before(pieces: DataFrame) -> DataFrame:
 
         for batch in batches:
             id_type, found = batch.column("id").type, []
-            for own, *place, piece in zip(*(batch.column(n).to_pylist() for n in ("entry", "id", "start", "text")), strict=True):
+            for entry, slice_, *place, piece in zip(*(batch.column(n).to_pylist() for n in ("entry", "slice", "id", "start", "text")), strict=True):
+                own = (entry, slice_)
                 if (own, place) == before:
                     continue  # a row of the table that is there twice
-                if own != entry:
-                    if n_entries == 1:
-                        yield from strings()
-                    entry, seen, held, n_entries = own, set(), [], n_entries + 1
+                if own != group:
+                    yield from strings()
+                    group, seen, held = own, set(), []
                 before, last = (own, place), None
-                held.append((*place, piece))
+                if slice_:
+                    held.append((*place, piece))
                 for k in range(len(piece) - LENGTH + 1):
                     string = hash(piece[k : k + LENGTH])
                     if string not in seen:
@@ -191,8 +195,7 @@ def _seen_before(pieces: DataFrame) -> DataFrame:
                         found.append((place[0], at, at + LENGTH, None))
                     last = at
             yield rows(found)
-        if held:
-            yield from strings()
+        yield from strings()
 
     fields = [T.StructField("start", T.LongType()), T.StructField("end", T.LongType()), T.StructField("string", T.BinaryType())]
     return pieces.mapInArrow(run, T.StructType([pieces.schema["id"], *fields]))
@@ -203,9 +206,8 @@ def _repeats(marked: DataFrame, folder: str) -> DataFrame:
     spark = marked.sparkSession
     _pieces(marked.sortWithinPartitions("id")).write.parquet(folder)
     whole, unclear = _compared(spark.read.parquet(folder), folder)
-    order = ["entry", "id", "start"]
-    ranges = unclear.repartitionByRange(1 + unclear.count() // RANGE_PIECES, *order).sortWithinPartitions(*order)
-    _seen_before(ranges).write.parquet(f"{folder}-seen")
+    parts = unclear.repartition(1 + unclear.count() // SLICE_PIECES, "entry", "slice")
+    _seen_before(parts.sortWithinPartitions("entry", "slice", "id", "start")).write.parquet(f"{folder}-seen")
     seen = spark.read.parquet(f"{folder}-seen")
     across = seen.where("string is not null")
     place = F.struct("id", "start")
