@@ -166,3 +166,40 @@ def test_read_landed_files_numbers_lines_across_splits(spark):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r["line_no"], r["line"]) for r in rows) == [(i + 1, t) for i, t in enumerate(lines)]
+
+
+def test_all_programs_over_raw_files(spark, tmp_path):
+    landing, output, quarantine = tmp_path / "landing", str(tmp_path / "output"), str(tmp_path / "quarantine")
+    landing.mkdir()
+    # Lines made up for the test: an exit, a speeder on the stretch, two vehicles on segment 42, a broken line.
+    (landing / "a.csv").write_bytes(b"5,1,50,2,4,0,10,0\r\n10,2,80,1,1,0,31,0\n20,3,40,1,1,1,42,0\nbroken\n30,4,66,1,1,0,42,0\n")
+    with pytest.raises(jobs.MalformedInputError, match="a.csv line 4"):
+        jobs.all_programs_job(spark, str(landing), output, quarantine=quarantine)
+    assert not os.path.exists(output) and not os.path.exists(quarantine)
+    written = jobs.all_programs_job(spark, str(landing), output, on_malformed="drop", quarantine=quarantine)
+    assert sorted(map(tuple, written.collect())) == [
+        ("exit_lanes", "5,2,4,1"),
+        ("segment_fastest", "4,1,66"),
+        ("segment_speed", "3,1,40"),
+        ("segment_speed", "4,1,66"),
+        ("speeding", "10,1,2,[ 2 - 4 ]"),
+    ]
+    assert [r.line_no for r in spark.read.parquet(quarantine).collect()] == [4]
+    with pytest.raises(FileExistsError):
+        jobs.all_programs_job(spark, str(landing), output, on_malformed="drop")
+    with pytest.raises(ValueError):
+        jobs.all_programs_job(spark, str(landing), str(tmp_path / "other"), window_seconds=0)
+
+
+def test_staged_lines_go_after_a_failed_write(spark, monkeypatch):
+    folder = _folder()
+    monkeypatch.setattr(jobs, "work_folder", lambda spark, name: folder)
+
+    def fail(*_):
+        assert os.path.exists(folder)
+        raise OSError("disk full")
+
+    monkeypatch.setattr(jobs, "write_headerless_csv", fail)
+    with pytest.raises(OSError, match="disk full"):
+        jobs.exit_lane_counts_job(spark, lines_df(spark, ["0,1,60,0,4,0,10,5"]), _folder())
+    assert not os.path.exists(folder)
