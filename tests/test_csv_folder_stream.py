@@ -19,4 +19,5 @@ def test_counts_and_quarantine_of_csv_files(spark, tmp_path):
     counts = read_headerless_csv(spark, output, "time bigint, xway int, lane int, n_reports bigint, window_start bigint")
     assert sorted(map(tuple, counts.collect())) == [(10, 2, 4, 2, 0), (3601, 3, 4, 1, 3600)]
     bad = spark.read.parquet(quarantine).select("source_file", "line_no", "line").collect()
+    assert job.late_reports().count() == 0
     assert sorted(map(tuple, bad)) == [("a.csv", 3, "broken"), ("north/b.csv", 2, ""), ("north/b.csv", 4, "30,7,x,2,4,0,1,1")]

@@ -73,7 +73,7 @@ def test_report_late_by_two_batches_is_dropped(spark):
     job = exit_job(spark, landing)
     job.finish()
     assert out_rows(spark, landing)[0] == (0, 50, 0, 4, 2)
-    assert job.dropped_late == 1
+    assert [tuple(r) for r in job.late_reports().collect()] == [(0, 1)]
 
 
 def test_restart_takes_only_new_files(spark):
@@ -190,3 +190,15 @@ def test_ingest_restart_after_stop_between_writes(spark):
     bad = spark.read.parquet(quarantine).drop("batch_id")
     assert typed.count() == 12 and typed.distinct().count() == 12
     assert bad.count() == 3 and sorted(r["reason"] for r in bad.collect()) == ["too_few_fields"] * 3
+
+
+def test_late_reports_are_counted_across_restarts(spark):
+    landing = Landing(spark)
+    for times in ([0, 10], [3600], [7200], [20, 30, 40]):
+        landing.add(times)
+    exit_job(spark, landing).run()
+    assert [tuple(r) for r in exit_job(spark, landing).late_reports().collect()] == [(0, 3)]
+    landing.add([50, 3700])
+    landing.add([60], lane=1)
+    exit_job(spark, landing).finish()
+    assert sorted(tuple(r) for r in exit_job(spark, landing).late_reports().collect()) == [(0, 4), (3600, 1)]

@@ -27,17 +27,18 @@ from ..functions.windows import check_window_seconds
 from ..operators.vehicles import fastest_per_xway
 from ..operators.windowing import HOURLY
 from ..plans import lanes, speeding, speeds
-from ..schema import EXIT_LANE
+from ..plans.jobs import EXIT_LANE_COUNTS_CSV
+from ..schema import EXIT_LANE, HOUR_SECONDS
 from ..session import ship_package
 from ..sources.report_lines import QUARANTINE_COLUMNS, TYPED_COLUMNS, checked_lines
 from ..sources.reports import valid_reports
 from .late import LateSplitWriter, hourly_counts_with_late
-from .runner import LINES, REPORTS, BatchSink, FileSink, StreamingJob, flush_report
+from .runner import LINES, REPORTS, BatchSink, FileSink, StreamingJob, Tally, flush_report
 from .sources import line_file_stream
 
 
 def _job(spark, landing, folder, output, build, flush, input_kind, watermark_delay, max_files_per_trigger,
-         csv_columns=None, quarantine=None, name=None, state_partitions=None) -> StreamingJob:
+         csv_columns=None, quarantine=None, name=None, state_partitions=None, tally=None) -> StreamingJob:
     if csv_columns is None:
         sink = FileSink(output)
     else:
@@ -55,9 +56,17 @@ def _job(spark, landing, folder, output, build, flush, input_kind, watermark_del
         quarantine=quarantine,
         query_name=name,
         state_partitions=state_partitions,
+        tally=tally,
     )
 
 
+def _exit_lane_tally(spark: SparkSession, output: str, fmt: str, columns: str) -> Tally:
+    def emitted() -> DataFrame:
+        return spark.read.schema(f"{columns}, window_start bigint").format(fmt).load(output)
+
+    return Tally(F.col("lane") == EXIT_LANE, HOUR_SECONDS, emitted)
+
+
 def exit_lane_stream(
     spark: SparkSession,
     landing: str,
@@ -70,13 +79,15 @@ def exit_lane_stream(
     max_files_per_trigger: int = 1,
     state_partitions: int | None = None,
 ) -> StreamingJob:
-    """Hourly exit-lane counts (or distinct vehicles) over the typed feed."""
+    """Hourly exit-lane counts (or distinct vehicles) over the typed feed. The job
+    can tell how many reports its counts left out as late."""
 
     def build(reports: DataFrame) -> DataFrame:
         return lanes.exit_lane_counts(reports, per_xway=per_xway, distinct=distinct, approx=approx, streaming=True)
 
+    tally = None if distinct or approx else _exit_lane_tally(spark, output, "parquet", "n_reports bigint")
     return _job(spark, landing, folder, output, build, flush_report(lane=EXIT_LANE), REPORTS,
-                watermark_delay, max_files_per_trigger, state_partitions=state_partitions)
+                watermark_delay, max_files_per_trigger, state_partitions=state_partitions, tally=tally)
 
 
 def lane_hourly_stream(spark, landing, folder, output, watermark_delay=0, max_files_per_trigger=1, state_partitions: int | None = None) -> StreamingJob:
@@ -183,11 +194,12 @@ def exit_lane_lines_job(spark, landing, folder, output, quarantine, watermark_de
     """Hourly exit-lane counts from landed report files, appended once per
     closed hour as headerless ``time, xway, lane, n_reports`` CSV under
     ``window_start=<hour>/``; malformed lines go to ``quarantine``. With
-    ``input_kind=CSV_FILES`` the collectors' own CSV files are read."""
+    ``input_kind=CSV_FILES`` the collectors' own CSV files are read. The job can
+    tell how many reports it left out as late."""
     return _job(spark, landing, folder, output, lambda r: lanes.exit_lane_counts(r, streaming=True),
                 flush_report(lane=EXIT_LANE), input_kind, watermark_delay, max_files_per_trigger,
                 csv_columns=["time", "xway", "lane", "n_reports"], quarantine=quarantine,
-                state_partitions=state_partitions)
+                state_partitions=state_partitions, tally=_exit_lane_tally(spark, output, "csv", EXIT_LANE_COUNTS_CSV))
 
 
 def speeding_lines_job(spark, landing, folder, output, quarantine, speed_limit=speeding.DEFAULT_SPEED_LIMIT,

@@ -19,17 +19,19 @@ complete: reports landing later would be late.
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.windows import LAST_EVENT_SECOND, event_timestamp
+from ..functions.windows import LAST_EVENT_SECOND, event_timestamp, window_start
 from ..schema import POSITION_REPORT_SCHEMA, REPORT_FIELDS, REPORT_SCHEMA
 from ..sources.report_lines import checked_lines, malformed_lines, number_lines
+from ..sources.reports import valid_reports
 from .sources import csv_file_stream, ensure_folder, line_file_stream, report_file_stream, with_event_time
 
 # Event time of the flush report: later than the end of any window that holds
@@ -87,6 +89,17 @@ class BatchSink:
         return writer.start()
 
 
+@dataclass
+class Tally:
+    """What it takes to tell how many reports a job left out as late: which valid
+    reports its query counts, in windows of which length, and the ``window_start``
+    and ``n_reports`` of the rows it has emitted."""
+
+    counts: Column
+    window_seconds: int
+    emitted: Callable[[], DataFrame]
+
+
 @dataclass
 class StreamingJob:
     """A windowed query over a landing folder.
@@ -108,11 +121,9 @@ class StreamingJob:
     quarantine: str | None = None
     query_name: str | None = None
     state_partitions: int | None = None
+    tally: Tally | None = None
 
     def __post_init__(self):
-        # Reports the first windowed aggregate left out as late, over this
-        # process's runs of the job.
-        self.dropped_late = 0
         if self.input_kind not in (REPORTS, LINES, CSV_FILES):
             raise ValueError(f"input_kind must be {REPORTS!r}, {LINES!r} or {CSV_FILES!r}")
         if self.watermark_delay < 0:
@@ -158,44 +169,66 @@ class StreamingJob:
         result = self.build(with_event_time(self._reports(), self.watermark_delay))
         query = self._start(lambda: self.sink.start(result, os.path.join(self.folder, "state"), self.query_name))
         query.awaitTermination()
-        for progress in query.recentProgress:
-            operators = getattr(progress, "stateOperators", None) or []
-            if operators:
-                self.dropped_late += int(getattr(operators[0], "numRowsDroppedByWatermark", 0) or 0)
 
-    def _start_quarantine(self, interval: str | None = None):
-        if self.quarantine is None or self.input_kind == REPORTS:
+    def _start_side(self, interval: str | None = None):
+        """A query without state that sets malformed lines aside and counts the
+        reports the job takes, each file's in one micro-batch."""
+        if self.tally is None and (self.quarantine is None or self.input_kind == REPORTS):
             return None
-        state = os.path.join(self.folder, "quarantine-state")
-        if self.input_kind == CSV_FILES:
-            lines = csv_file_stream(self.spark, self.landing, max_files_per_trigger=None)
-            return BatchSink(self._write_malformed).start(lines, state, None, interval)
-        # Stateless: take every landed file in one micro-batch.
-        lines = line_file_stream(self.spark, self.landing, max_files_per_trigger=None)
-        bad = malformed_lines(checked_lines(lines))
-        return FileSink(self.quarantine).start(bad, state, None, interval)
-
-    def _write_malformed(self, lines: DataFrame, batch_id: int) -> None:
-        """Number the lines of whole files and keep the malformed ones; a
-        repeated batch replaces its own output."""
-        bad = malformed_lines(checked_lines(number_lines(lines, self.landing)))
-        bad.write.mode("overwrite").parquet(os.path.join(self.quarantine, f"batch_id={batch_id}"))
-
-    def _run_quarantine(self) -> None:
-        query = self._start_quarantine()
+        read = {REPORTS: report_file_stream, LINES: line_file_stream, CSV_FILES: csv_file_stream}[self.input_kind]
+        files = read(self.spark, self.landing, max_files_per_trigger=None)
+        return BatchSink(self._write_side).start(files, os.path.join(self.folder, "side-state"), None, interval)
+
+    def _write_side(self, batch: DataFrame, batch_id: int) -> None:
+        """A repeated batch replaces its own output."""
+        if self.input_kind == REPORTS:
+            return self._write_taken(batch, batch_id)
+        checked = checked_lines(number_lines(batch, self.landing) if self.input_kind == CSV_FILES else batch)
+        counted = F.lit(False) if self.tally is None else self.tally.counts
+        found = checked.where(F.col("reason").isNotNull() | counted).persist()
+        try:
+            if self.quarantine is not None:
+                malformed_lines(found).write.mode("overwrite").parquet(os.path.join(self.quarantine, f"batch_id={batch_id}"))
+            if self.tally is not None:
+                self._write_taken(found.where(F.col("reason").isNull()), batch_id)
+        finally:
+            found.unpersist()
+
+    def _write_taken(self, reports: DataFrame, batch_id: int) -> None:
+        window = window_start("time", self.tally.window_seconds).alias("window_start")
+        taken = valid_reports(reports).where(self.tally.counts).groupBy(window).agg(F.count("*").alias("n_taken"))
+        taken.write.mode("overwrite").parquet(os.path.join(self.folder, "taken", f"batch_id={batch_id}"))
+
+    def late_reports(self) -> DataFrame:
+        """``window_start`` and ``n_late`` of closed windows that left reports out.
+
+        Both totals come from what the job has written, so they hold across
+        restarts. Windows close in order: all up to the last one emitted are closed.
+        """
+        if self.tally is None:
+            raise ValueError("this job does not count its late reports")
+        emitted = self.tally.emitted().groupBy("window_start").agg(F.sum("n_reports").alias("n_kept"))
+        last = emitted.agg(F.max("window_start")).first()[0]
+        taken = self.spark.read.schema("window_start bigint, n_taken bigint").parquet(os.path.join(self.folder, "taken"))
+        closed = taken.where(F.col("window_start") <= F.lit(last).cast("bigint")).groupBy("window_start").agg(F.sum("n_taken").alias("n_taken"))
+        late = closed.join(emitted, "window_start", "left").withColumn("n_late", F.col("n_taken") - F.coalesce("n_kept", F.lit(0)))
+        return late.where("n_late > 0").select("window_start", "n_late")
+
+    def _run_side(self) -> None:
+        query = self._start_side()
         if query is not None:
             query.awaitTermination()
 
     def start(self, interval: str = "1 minute"):
         """Run continuously, taking new files every ``interval``; returns the
-        main running query. :meth:`stop` stops it and the quarantine query
+        main running query. :meth:`stop` stops it and the side query
         (state is kept); call :meth:`finish` afterwards to close the last
         windows."""
         result = self.build(with_event_time(self._reports(), self.watermark_delay))
         main = self._start(
             lambda: self.sink.start(result, os.path.join(self.folder, "state"), self.query_name, interval)
         )
-        side = self._start_quarantine(interval)
+        side = self._start_side(interval)
         self._running = [q for q in (main, side) if q is not None]
         return main
 
@@ -208,10 +241,11 @@ class StreamingJob:
     def run(self) -> None:
         """Take every file landed so far, then stop (state is kept)."""
         self._run_main()
-        self._run_quarantine()
+        self._run_side()
 
     def finish(self) -> None:
-        """Take the remaining files, then close and emit every open window."""
+        """Take the remaining files, then close and emit every open window. A job
+        that counts its late reports logs their number."""
         self.run()
         if self.flush_report is None:
             return
@@ -221,6 +255,9 @@ class StreamingJob:
         flush = self.spark.createDataFrame([tuple(row[n] for n in self._schema.names)], self._schema)
         flush.coalesce(1).write.mode("append").parquet(self.control)
         self._run_main()
+        if self.tally is not None:
+            n_late = self.late_reports().agg(F.sum("n_late")).first()[0] or 0
+            logging.getLogger(__name__).info("%s: %d reports left out as late", self.folder, n_late)
 
 
 def flush_report(**fields) -> dict:
