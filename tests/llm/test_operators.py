@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
 from tollway.llm import (
     components,
@@ -249,6 +250,22 @@ def test_secrets_and_numbers_without_a_word_that_names_them(spark):
     assert not any(got[i] for i in range(len(named) + 1, len(texts)))
 
 
+def test_private_data_is_learned_from_every_span(spark, monkeypatch):
+    # Made up for this test: no real key.
+    text = F.format_string("%s ab1x%06dq", F.when(F.col("id") % 3 == 0, "the token").otherwise("see"), "id")
+    found = private_data.find_spans(spark.range(20_500).select(text.alias("text")))
+    weights = []
+    fit = private_data.GBTClassifier.fit
+
+    def noted(self, rows):
+        weights.append(rows.agg(F.sum("weight")).first()[0])
+        return fit(self, rows)
+
+    monkeypatch.setattr(private_data.GBTClassifier, "fit", noted)
+    assert private_data.learn_trees(found) is not None
+    assert weights == [20_500]
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),

@@ -46,8 +46,10 @@ CUES = {
     "secret": r"(?i)(?:token|key|secret|passw(?:or)?d|credential)s?\W*$",
     "number": r"(?i)(?:phone|tel|fax|call|mobile|cell)\W*$",
 }
-#: Proposed spans to learn from, at most.
-TRAINING_SPANS = 20_000
+#: Steps in which the trees see shares of a span's characters, and doublings of its length.
+SHARE_STEPS, LENGTH_STEPS = 16, 4
+#: More than any of these has values, so that the trees can split between any two.
+MAX_BINS = 128
 SPAN = "array<struct<kind:string,start:bigint,end:bigint,value:string,before:string>>"
 
 
@@ -131,12 +133,15 @@ def is_valid(span: Column) -> Column:
 
 
 def features(span: Column) -> dict[str, Column]:
-    """What the trees know of a span: its format and the marks before it."""
+    """What the trees know of a span: its format and the marks before it.
+
+    All are whole numbers with few values, so that many spans are alike.
+    """
     value, before = span["value"], span["before"]
     size = F.length(value)
-    share = lambda pattern: F.length(F.regexp_replace(value, pattern, "")) / size
+    share = lambda pattern: F.floor(SHARE_STEPS * F.length(F.regexp_replace(value, pattern, "")) / size)
     return {
-        "length": size,
+        "length": F.floor(LENGTH_STEPS * F.log2(size)),
         "digit_share": share("[^0-9]"),
         "capital_share": share("[^A-Z]"),
         "hex_share": share("[^0-9a-fA-F]"),
@@ -169,27 +174,26 @@ def learn_trees(found: DataFrame) -> tuple[object, float] | None:
     """Boosted trees for proposed spans, and the score from which they count.
 
     Cue words before a span or a known format label it; other spans are unlabelled,
-    not wrong. Half of at most ``TRAINING_SPANS`` spans fit trees that tell how
-    likely a span is labelled. The mean of that over labelled spans of the other
-    half is the share of right spans that have a label, and a span counts from
-    half of it on, where it is more likely right than not. None, if all spans are
-    labelled or none.
+    not wrong. All spans fit trees that tell how likely a span is labelled. The
+    mean of that over the labelled spans is the share of right spans that have a
+    label, and a span counts from half of it on, where it is more likely right
+    than not. Spans that are alike to the trees are one row that weighs as many,
+    so the rows hardly grow with the texts. None, if all spans are labelled or none.
     """
     cue = F.coalesce(*(F.when(F.col("s.kind") == kind, F.col("s.before").rlike(pattern)) for kind, pattern in CUES.items()))
     spans = found.select(F.explode("proposed").alias("s")).select(
         *(value.cast("double").alias(name) for name, value in features(F.col("s")).items()),
         (cue | is_known(F.col("s"))).cast("double").alias("label"),
-        F.xxhash64("s.value", "s.before").alias("order"),
     )
     folder = work_folder(found.sparkSession, "private-spans")
-    spans.orderBy("order").limit(TRAINING_SPANS).coalesce(1).write.parquet(folder)
-    rows = VectorAssembler(inputCols=spans.columns[:-2], outputCol="features").transform(found.sparkSession.read.parquet(folder))
-    fit, rest = rows.where("order % 2 = 0"), rows.where("order % 2 <> 0")
-    if fit.select("label").distinct().count() < 2:
+    alike = spans.groupBy(*spans.columns).agg(F.count("*").cast("double").alias("weight"))
+    alike.coalesce(1).sortWithinPartitions(*spans.columns).write.parquet(folder)
+    rows = VectorAssembler(inputCols=spans.columns[:-1], outputCol="features").transform(found.sparkSession.read.parquet(folder))
+    if rows.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(fit)
-    share = model.transform(rest.where("label = 1")).agg(F.avg(vector_to_array("probability")[1])).first()[0]
-    return None if share is None else (model, share / 2)
+    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=MAX_BINS, weightCol="weight", seed=1).fit(rows)
+    scored = model.transform(rows.where("label = 1")).withColumn("score", vector_to_array("probability")[1])
+    return model, scored.agg(F.sum(F.col("score") * F.col("weight")) / F.sum("weight")).first()[0] / 2
 
 
 def tree_score(model: object, span: Column) -> Column:
