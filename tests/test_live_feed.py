@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from tollway.operators.accidents import warnings
 from tollway.plans.accidents import accident_warnings
 from tollway.schema import POSITION_REPORT_SCHEMA
 from tollway.sinks.store import Store
@@ -114,6 +115,13 @@ def test_warnings_of_past_reports(spark, seed):
     assert sorted(map(tuple, accident_warnings(spark.createDataFrame(rows, POSITION_REPORT_SCHEMA)).collect())) == want
 
 
+def test_only_reports_near_an_accident_are_grouped(spark):
+    reports = spark.createDataFrame(standing_traffic(1), POSITION_REPORT_SCHEMA)
+    accidents = spark.createDataFrame([(0, 0, 5, 0, 60, 60)], "xway int, dir int, seg int, pos int, minute bigint, accident_start bigint")
+    plan = warnings(accidents, reports)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("Join") and plan.count("Aggregate") == 1
+
+
 def test_live_warnings_are_issued_once(spark, tmp_path, monkeypatch):
     rows = standing_traffic(9)
     job = lambda: AccidentWarnings(spark, f"{tmp_path}/landing", f"{tmp_path}/job")

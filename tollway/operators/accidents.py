@@ -62,7 +62,8 @@ def warnings(accidents: DataFrame, reports: DataFrame) -> DataFrame:
     """``vid``, place, ``accident_start`` and ``warn_time`` for each vehicle and accident.
 
     A vehicle is warned at its first report from the segments before the place,
-    in the minute after one with the accident.
+    in the minute after one with the accident. Few reports come from there, so they
+    are picked out before they are grouped.
     """
     behind = F.explode(F.sequence(F.lit(1), F.lit(WARNED_SEGMENTS))).alias("behind")
     seg = F.col("seg").cast("bigint")
@@ -70,6 +71,6 @@ def warnings(accidents: DataFrame, reports: DataFrame) -> DataFrame:
         "xway", "dir", F.when(F.col("dir") == 0, seg - F.col("behind")).otherwise(seg + F.col("behind")).alias("near"),
         (F.col("minute") + MINUTE).alias("minute"), F.col("seg"), F.col("pos"), "accident_start",
     )
-    drivers = reports.groupBy("vid", "xway", "dir", F.col("seg").cast("bigint").alias("near"), window_start("time", MINUTE).alias("minute"))
-    met = drivers.agg(F.min("time").alias("time")).join(zones, ["xway", "dir", "near", "minute"])
+    drivers = reports.select("vid", "xway", "dir", F.col("seg").cast("bigint").alias("near"), window_start("time", MINUTE).alias("minute"), "time")
+    met = drivers.join(zones, ["xway", "dir", "near", "minute"])
     return met.groupBy("vid", *PLACE, "accident_start").agg(F.min("time").alias("warn_time"))

@@ -65,17 +65,20 @@ class AccidentWarnings:
         done = BEFORE_ALL if done is None else done
         until = max(done, until)
         columns = ["vid", "time", *PLACE]
-        known = self.store.read("recent").select(*columns).union(reports.select(*columns)).distinct().persist()
+        known = self.store.read("recent").select(*columns).union(reports.select(*columns))
         ready = known.where(F.col("time") < until)
         found = accident_minutes(stopped_vehicles(ready).where(F.col("minute") >= done))
         ongoing = self.store.read("ongoing").drop(PART)
-        accidents = with_accident_start(found.withColumn("accident_start", F.col("minute")).unionByName(ongoing)).persist()
+        # Kept rows are few: in as many partitions as there are cores, they are quick to go through again.
+        cores = self.spark.sparkContext.defaultParallelism
+        accidents = with_accident_start(found.withColumn("accident_start", F.col("minute")).unionByName(ongoing)).coalesce(cores).persist()
+        accidents.count()  # Once their size is known, Spark sends few accidents to the reports and not the reports to them.
         accident = [*PLACE, "accident_start"]
         warned = self.store.read("warned").drop(PART)
-        new = warnings(accidents, ready.where(F.col("time") >= done)).join(warned, ["vid", *accident], "left_anti").persist()
+        new = warnings(accidents, ready.where(F.col("time") >= done)).join(warned, ["vid", *accident], "left_anti").coalesce(cores).persist()
         still = accidents.where(F.col("minute") == until - MINUTE)
         tables = {
-            "recent": known.where(F.col("time") >= until - STOP_SECONDS),
+            "recent": known.where(F.col("time") >= until - STOP_SECONDS).distinct(),
             "ongoing": still,
             "warned": warned.unionByName(new.drop("warn_time")).join(still, accident, "left_semi"),
             "warnings": new,
@@ -83,7 +86,7 @@ class AccidentWarnings:
         try:
             self.store.change({name: rows.withColumn(PART, F.lit(_PARTS[name]).cast("bigint")) for name, rows in tables.items()}, _KEPT, until)
         finally:
-            for rows in (new, accidents, known):
+            for rows in (new, accidents):
                 rows.unpersist()
 
     def run(self) -> None:
