@@ -79,9 +79,8 @@ def number_lines(raw: DataFrame, root: str) -> DataFrame:
     offsets = splits.select(
         "path", "block", "first_id", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("lines_before")
     )
-    # One row per split: Spark broadcasts it when its measured size is small
-    # and joins by shuffle otherwise.
-    numbered = raw.join(offsets, ["path", "block"])
+    # One row per split is little enough to broadcast, which spares the lines a shuffle.
+    numbered = raw.join(F.broadcast(offsets), ["path", "block"])
     return numbered.select(
         F.when(F.col("path").startswith(prefix), F.expr(f"substring(path, {len(prefix) + 1})"))
         .otherwise(F.col("path"))
