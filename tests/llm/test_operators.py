@@ -250,10 +250,11 @@ def test_secrets_and_numbers_without_a_word_that_names_them(spark):
     assert not any(got[i] for i in range(len(named) + 1, len(texts)))
 
 
-def test_private_data_is_learned_from_every_span(spark, monkeypatch):
+@pytest.mark.parametrize("find", [private_data.find_private_data, private_data.redact])
+def test_private_data_is_learned_from_every_span(spark, monkeypatch, find):
     # Made up for this test: no real key.
     text = F.format_string("%s ab1x%06dq", F.when(F.col("id") % 3 == 0, "the token").otherwise("see"), "id")
-    found = private_data.find_spans(spark.range(20_500).select(text.alias("text")))
+    docs = spark.range(20_500).select(text.alias("text"))
     weights = []
     fit = private_data.GBTClassifier.fit
 
@@ -262,7 +263,7 @@ def test_private_data_is_learned_from_every_span(spark, monkeypatch):
         return fit(self, rows)
 
     monkeypatch.setattr(private_data.GBTClassifier, "fit", noted)
-    assert private_data.learn_trees(found) is not None
+    assert find(docs).count() == 20_500
     assert weights == [20_500]
 
 
