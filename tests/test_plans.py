@@ -6,6 +6,7 @@ import pytest
 
 from table_frames import tables_dir
 from tollway.plans import arguments, audit, ingest, lanes, speeding, speeds
+from tollway.sources.report_lines import read_report_lines
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -55,3 +56,9 @@ def test_filters_and_pruning_reach_the_scan(spark):
     assert "pos" not in scan.split("ReadSchema")[-1] and "recv_time" not in scan
     plan = plan_of(speeds.run_segment_vehicle_speeds(spark, tables_dir("sf0.001")))
     assert "EqualTo(seg,42)" in plan
+
+
+def test_lines_are_parsed_once_for_all_filters(spark):
+    lines = read_report_lines(spark, tables_dir("sf0.001"))
+    plan = plan_of(lanes.exit_lane_counts(ingest.ingest_report_lines(lines)))
+    assert plan.count("split(") == 1, plan

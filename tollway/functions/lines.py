@@ -53,11 +53,13 @@ def field_status(fields: Column, index: int) -> Column:
 def with_line_checks(lines, line_col: str = "line"):
     """Add ``reason`` and ``field_index`` (both null for a well-formed line)
     and the eight report fields parsed where they parse. Callers keep the
-    typed fields of a line only when its ``reason`` is null; the fields do not
-    depend on ``reason``, so a filter on it is evaluated once per line."""
-    line = F.col(line_col)
-    fields = split_fields(line)
-    fast = line.rlike(PLAINLY_WELL_FORMED)
+    typed fields of a line only when its ``reason`` is null.
+
+    The new columns come from a generator of one row per line: Spark would
+    otherwise write the whole parse anew into every later filter on them.
+    """
+    split_lines = lines.withColumns({"line_fields": split_fields(line_col), "line_plain": F.col(line_col).rlike(PLAINLY_WELL_FORMED)})
+    fields, fast = F.col("line_fields"), F.col("line_plain")
     statuses = [field_status(fields, i) for i in range(len(REPORT_FIELDS))]
     short = F.size(fields) < len(REPORT_FIELDS)
     reason = (
@@ -67,9 +69,9 @@ def with_line_checks(lines, line_col: str = "line"):
     )
     first_bad_index = F.coalesce(*[F.when(st.isNotNull(), F.lit(i + 1)) for i, st in enumerate(statuses)])
     field_index = F.when(fast | short, F.lit(None).cast("int")).otherwise(first_bad_index.cast("int"))
-    checked = lines.withColumn("reason", reason).withColumn("field_index", field_index)
     typed = [
         F.get(fields, i).try_cast(t).alias(name)
         for i, (name, t) in enumerate(zip(REPORT_FIELDS, REPORT_FIELD_TYPES))
     ]
-    return checked.select("*", *typed)
+    checked = F.struct(reason.alias("reason"), field_index.alias("field_index"), *typed)
+    return split_lines.select("*", F.inline(F.array(checked))).drop("line_fields", "line_plain")

@@ -49,7 +49,7 @@ def read_landed_files(spark: SparkSession, root: str) -> DataFrame:
 def text_line_columns() -> list[F.Column]:
     """A text file's line and where it was read, from Spark's text source."""
     return [
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        F.when(F.endswith("value", F.lit("\r")), F.expr("left(value, length(value) - 1)")).otherwise(F.col("value")).alias("line"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
