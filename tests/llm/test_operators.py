@@ -267,6 +267,18 @@ def test_private_data_is_learned_from_every_span(spark, monkeypatch, find):
     assert weights == [20_500]
 
 
+def test_splits_are_looked_for_in_every_kind_of_span(spark):
+    # Made up for this test: 72,675 spans that differ in length, characters and the mark before
+    # them, and a single one with a word that names it, which only its length sets apart.
+    shares = spark.range(17**4).select(*(F.expr(f"cast(id div {17**i} % 17 as int)").alias(c) for i, c in enumerate("Z0g_"))).where("Z + `0` + g + _ <= 16")
+    chars = F.concat(*(F.repeat(F.lit(c), F.col(c)) for c in "Z0g_"), F.repeat(F.lit("a"), F.expr("16 - Z - `0` - g - _")))
+    plain = shares.select(chars.alias("c"), F.explode(F.array(*map(F.lit, (1, 2, 3, 4, 6)))).alias("n"), F.explode(F.array(*map(F.lit, ("", "=", '"')))).alias("before"))
+    named = spark.createDataFrame([("ZZZ000ggg___aaaa", 40, "token ")], "c string, n int, before string")
+    span = F.struct(F.lit("secret").alias("kind"), F.lit(0).cast("long").alias("start"), F.lit(9).cast("long").alias("end"), F.expr("repeat(c, n)").alias("value"), "before")
+    found = plain.unionByName(named).select(F.array(span).alias("proposed"))
+    assert private_data.learn_trees(found)[1] > 0.4
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."),

@@ -9,6 +9,7 @@ column expressions inside each row, so that nothing is exploded or shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.ml.classification import GBTClassifier
@@ -191,7 +192,9 @@ def learn_trees(found: DataFrame) -> tuple[object, float] | None:
     rows = VectorAssembler(inputCols=spans.columns[:-1], outputCol="features").transform(found.sparkSession.read.parquet(folder))
     if rows.select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=MAX_BINS, weightCol="weight", seed=1).fit(rows)
+    # Spark looks for splits in as many rows as the bins squared: here in every row.
+    bins = max(MAX_BINS, math.isqrt(rows.count()) + 1)
+    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=bins, weightCol="weight", seed=1).fit(rows)
     scored = model.transform(rows.where("label = 1")).withColumn("score", vector_to_array("probability")[1])
     return model, scored.agg(F.sum(F.col("score") * F.col("weight")) / F.sum("weight")).first()[0] / 2
 
